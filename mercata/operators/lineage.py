@@ -202,3 +202,13 @@ def reachability(edge_df: DataFrame, max_hops: int = 10_000) -> DataFrame:
         reached = reached.unionByName(new).checkpoint()
         frontier = new
     return reached
+
+
+def scan_summary(events: DataFrame) -> DataFrame:
+    """Flat view of scanned events: type, raw time text, run, job, list sizes, row count."""
+    return events.select(
+        F.col("eventType").alias("event_type"), F.col("eventTime").alias("event_time"),
+        F.col("run.runId").alias("run_id"), F.col("job.namespace").alias("job_namespace"),
+        F.col("job.name").alias("job_name"), list_size("inputs").alias("input_count"),
+        list_size("outputs").alias("output_count"),
+        F.col("run.facets.dataQualityMetrics.rowCount").try_cast("long").alias("row_count"))

@@ -81,4 +81,31 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     small reports only: the single file is written by one task.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", "true").option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def header_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Raw and normalised header names of each CSV file, by column position.
+
+    ``paths`` maps a table name to its CSV path. Only header rows are read.
+    """
+    from mercata.operators.cleaning import normalize_header
+
+    rows = []
+    for table, path in paths.items():
+        names = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).columns
+        rows.extend((table, i + 1, raw, normalize_header(raw)) for i, raw in enumerate(names))
+    return spark.createDataFrame(rows, "table_name string, position long, raw_name string, normalized_name string")
+
+
+def schema_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Inferred type of every column of each CSV file (one aggregate pass per file)."""
+    from mercata.operators.cleaning import normalize_header
+
+    rows = []
+    for table, path in paths.items():
+        text = read_csv_text(spark, path)
+        for i, (name, dtype) in enumerate(infer_types(text).items()):
+            rows.append((table, i + 1, normalize_header(name), dtype.simpleString()))
+    return spark.createDataFrame(rows, "table_name string, position long, column_name string, inferred_type string")
