@@ -110,8 +110,10 @@ def exact_mean(total: Column, count: Column, digits: int) -> Column:
 
 def share_at_least(good: Column, evaluated: Column, mostly: float) -> Column:
     """True when ``good / evaluated >= mostly``, compared exactly in decimals."""
+    # decimal(20,0) holds any long; a wider operand would make Spark drop the
+    # product's fractional digits to stay within 38 digits of precision.
     threshold = F.lit(Decimal(str(mostly)))
-    return good.cast("decimal(38,0)") >= threshold * evaluated.cast("decimal(38,0)")
+    return good.cast("decimal(20,0)") >= threshold * evaluated.cast("decimal(20,0)")
 
 
 def month_start(c: Column | str) -> Column:

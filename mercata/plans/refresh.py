@@ -13,6 +13,7 @@ are skipped; a failing model ends the run with a FAIL for the whole flow.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,7 +80,8 @@ class LayeredRefresh:
 
     def __init__(self, spark: SparkSession, source_folder: str, root: str,
                  manifest: list[SourceEntry] | None = None, namespace: str = "mercata",
-                 ingest_retries: int = 2, retry_wait_seconds: float = 0.0, processed_at=None):
+                 ingest_retries: int = 2, retry_wait_seconds: float = 0.0, processed_at=None,
+                 parallel_jobs: int = 4):
         self.spark = spark
         self.source_folder = source_folder.rstrip("/")
         self.wh = Warehouse(spark, root)
@@ -89,8 +91,16 @@ class LayeredRefresh:
         self.ingest_retries = ingest_retries
         self.retry_wait_seconds = retry_wait_seconds
         self.processed_at = processed_at
+        self.parallel_jobs = max(1, parallel_jobs)
         self.result = RefreshResult()
 
+    def _each(self, fn, items):
+        """Run ``fn`` over independent ``items`` as concurrent Spark jobs, in order."""
+        if self.parallel_jobs == 1:
+            return [fn(x) for x in items]
+        with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
+            return list(pool.map(fn, items))
+
     # ------------------------------------------------------------ naming
 
     def ds(self, table: str) -> str:
@@ -134,7 +144,7 @@ class LayeredRefresh:
         return IngestStatus(entry.table, "missing")
 
     def ingest(self) -> list[IngestStatus]:
-        statuses = [self.ingest_one(e) for e in self.manifest]
+        statuses = self._each(self.ingest_one, self.manifest)
         self.result.ingest = statuses
         self.events.flush()
         return statuses
@@ -171,8 +181,9 @@ class LayeredRefresh:
                                   "fallback": fallback, "status": "fallback" if fallback else "checked"})
 
     def validate(self) -> DataFrame:
-        for entry in self.manifest:
-            self.validate_one(entry.table)
+        self._each(self.validate_one, [e.table for e in self.manifest])
+        order = {e.table: i for i, e in enumerate(self.manifest)}
+        self.result.results.sort(key=lambda r: order.get(r[0], len(order)))
         results = self.spark.createDataFrame(self.result.results, RESULT_SCHEMA)
         write_quality_results(results, f"{self.wh.root}/{RESULTS_FILE}")
         self.events.flush()
@@ -203,10 +214,11 @@ class LayeredRefresh:
         return validated if self.wh.exists(validated) else f"raw_{table}"
 
     def models(self) -> None:
-        self.model("stg_orders", [self.pick("orders")], M.stage_orders)
-        self.model("stg_customers", ["raw_customers"], M.stage_customers)
-        self.model("stg_order_items", ["raw_order_items"], M.stage_items)
-        self.model("stg_order_payments", [self.pick("order_payments")], M.stage_payments)
+        staging = [("stg_orders", [self.pick("orders")], M.stage_orders),
+                   ("stg_customers", ["raw_customers"], M.stage_customers),
+                   ("stg_order_items", ["raw_order_items"], M.stage_items),
+                   ("stg_order_payments", [self.pick("order_payments")], M.stage_payments)]
+        self._each(lambda step: self.model(*step), staging)
         self.model("fact_orders", ["stg_orders", "stg_customers", "stg_order_items", "stg_order_payments"],
                    lambda o, c, i, p: M.fact_orders(o, c, i, p, self.processed_at))
         self.model("mart_monthly_kpis", ["fact_orders"], M.monthly_kpis)

@@ -9,6 +9,7 @@ explicitly so no inference pass runs and malformed files are skipped.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,7 @@ class EventLog:
         self.namespace = namespace
         self._rows: list[tuple] = []
         self._last = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+        self._lock = threading.Lock()
 
     def new_run(self) -> str:
         return str(uuid.uuid4())
@@ -90,15 +92,17 @@ class EventLog:
                           for k in ("rowCount", "cols", "dupRemov", "geTotal", "gePassaram", "fallback",
                                     "status"))
             facets = (m, (error,) if error is not None else None)
-        self._rows.append((
-            event_type, self._now(), (run_id, facets), (ns, job),
-            [(ns, d) for d in inputs], [(ns, d) for d in outputs], PRODUCER, SCHEMA_URL,
-        ))
+        with self._lock:
+            self._rows.append((
+                event_type, self._now(), (run_id, facets), (ns, job),
+                [(ns, d) for d in inputs], [(ns, d) for d in outputs], PRODUCER, SCHEMA_URL,
+            ))
 
     def flush(self) -> None:
-        if not self._rows:
+        with self._lock:
+            rows, self._rows = self._rows, []
+        if not rows:
             return
-        rows, self._rows = self._rows, []
         self.spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
     def read(self) -> DataFrame:
