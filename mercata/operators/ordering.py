@@ -25,12 +25,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn(_PART, F.spark_partition_id())
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()))
     # monotonically_increasing_id packs the partition id in its upper bits and
     # counts rows from 0 within the partition in its lower 33 bits.
     tagged = tagged.withColumn(_LOCAL, F.col(_LOCAL) - F.shiftleft(F.col(_PART).cast("long"), 33))
+    # Range bounds come from sampling; two evaluations could draw different
+    # bounds. A reliable checkpoint (in the shared checkpoint folder) fixes
+    # each row's partition and index once, so sizes and positions agree.
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PART,
