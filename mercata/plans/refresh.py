@@ -246,8 +246,7 @@ class LayeredRefresh:
                              error=f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}")
             self.events.flush()
             raise
-        self.events.emit(FLOW_JOB, "COMPLETE", run, flow_in, flow_out,
-                         metrics={"rowCount": self.result.written.get("mart_monthly_kpis"), "status": "complete"})
+        self.events.emit(FLOW_JOB, "COMPLETE", run, flow_in, flow_out, metrics={"status": "complete"})
         self.events.flush()
         return self.result
 
