@@ -20,6 +20,7 @@ from mercata.functions import (
 )
 from mercata.operators.cleaning import one_row_per_key
 from mercata.operators.models import KPI_METRICS, kpi_base
+from mercata.operators.quantiles import exact_quantiles
 
 # ---------------------------------------------------------------- KPI series
 
@@ -95,8 +96,11 @@ def distribution_base(fact: DataFrame) -> DataFrame:
 
 
 def quantile_cut(values: DataFrame, column: str, q: float) -> DataFrame:
-    """One-row frame ``cut``: the exact ``q`` quantile, linear interpolation."""
-    return values.agg(F.percentile(F.col(column), q).cast("double").alias("cut"))
+    """One-row frame ``cut``: the exact ``q`` quantile, linear interpolation.
+
+    Computed by :func:`exact_quantiles`, so no task holds all distinct values.
+    """
+    return exact_quantiles(values, column, [q]).select(F.col("value").alias("cut"))
 
 
 def tail_trim(values: DataFrame, column: str = "paid_total", q: float = 0.99) -> DataFrame:
@@ -177,20 +181,21 @@ def payment_box(base: DataFrame, q: float = 0.99) -> DataFrame:
 
     One global cut for all types, then per type quartiles (linear
     interpolation), whiskers at the last values inside 1.5 IQR, and the number
-    of values outside the whiskers. Quartiles are a grouped aggregate and are
-    joined back to the values; no window holds a whole type in one task.
+    of values outside the whiskers. Quartiles come from the distributed exact
+    quantiles and are joined back to the values; no window or aggregate holds
+    a whole type in one task.
     """
     rows = base.where(F.col("paid_total").isNotNull() & F.col("payment_type").isNotNull()) \
                .select("payment_type", F.col("paid_total").alias("v"))
     cut = quantile_cut(rows, "v", q).select("cut").scalar()
     kept = rows.where(F.col("v") < cut)
-    quart = (kept.groupBy("payment_type")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile(F.col("v"), [0.25, 0.5, 0.75]).alias("qs"))
-             .select("payment_type", "n",
-                     F.col("qs")[0].cast("double").alias("q1"),
-                     F.col("qs")[1].cast("double").alias("median"),
-                     F.col("qs")[2].cast("double").alias("q3")))
+    qs = exact_quantiles(kept, "v", [0.25, 0.5, 0.75], by=["payment_type"])
+    quart = (qs.groupBy("payment_type")
+             .agg(F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+                  F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
+                  F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
+             .join(kept.groupBy("payment_type").agg(F.count(F.lit(1)).alias("n")), "payment_type")
+             .select("payment_type", "n", "q1", "median", "q3"))
     fenced = kept.join(quart, "payment_type").withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

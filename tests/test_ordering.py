@@ -35,3 +35,21 @@ def test_ties_and_nulls_get_distinct_adjacent_positions(spark):
     rows = with_position(df, [F.col("v").asc_nulls_last()]).orderBy("position").collect()
     assert [r["v"] for r in rows] == [1, 2, 2, None, None]
     assert [r["position"] for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from mercata.operators.quantiles import exact_quantiles
+
+    # Repeated values, a hot group and a one-value group.
+    rows = [("a", float(i % 37)) for i in range(3000)] + [("b", float(i)) for i in range(11)] + [("c", 5.0)]
+    rows += [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", qs, by=["g"]).collect()}
+    want = df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()
+    for r in want:
+        for q, value in zip(qs, r["p"]):
+            assert abs(got[(r["g"], q)] - value) < 1e-9, (r["g"], q, got[(r["g"], q)], value)
+    whole = {r["q"]: r["value"] for r in exact_quantiles(df, "v", qs).collect()}
+    expect = df.agg(F.percentile("v", qs)).first()[0]
+    assert all(abs(whole[q] - e) < 1e-9 for q, e in zip(qs, expect))
