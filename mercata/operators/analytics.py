@@ -95,6 +95,16 @@ def distribution_base(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("paid_total") > 0).select(*DISTRIBUTION_COLUMNS)
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder.
+
+    Reports that pass over the same rows several times (a cut, then bounds,
+    then bins) read the stored rows instead of re-running the whole upstream
+    plan on every pass; the checkpoint also cuts the lineage.
+    """
+    return df.checkpoint(eager=True)
+
+
 def quantile_cut(values: DataFrame, column: str, q: float) -> DataFrame:
     """One-row frame ``cut``: the exact ``q`` quantile, linear interpolation.
 
@@ -108,7 +118,7 @@ def tail_trim(values: DataFrame, column: str = "paid_total", q: float = 0.99) ->
 
     The cut is a scalar subquery, evaluated once and compared on every row.
     """
-    present = values.where(F.col(column).isNotNull())
+    present = pinned(values.where(F.col(column).isNotNull()))
     cut = quantile_cut(present, column, q).select("cut").scalar()
     return present.where(F.col(column) < cut)
 
@@ -185,8 +195,8 @@ def payment_box(base: DataFrame, q: float = 0.99) -> DataFrame:
     quantiles and are joined back to the values; no window or aggregate holds
     a whole type in one task.
     """
-    rows = base.where(F.col("paid_total").isNotNull() & F.col("payment_type").isNotNull()) \
-               .select("payment_type", F.col("paid_total").alias("v"))
+    rows = pinned(base.where(F.col("paid_total").isNotNull() & F.col("payment_type").isNotNull())
+                  .select("payment_type", F.col("paid_total").alias("v")))
     cut = quantile_cut(rows, "v", q).select("cut").scalar()
     kept = rows.where(F.col("v") < cut)
     qs = exact_quantiles(kept, "v", [0.25, 0.5, 0.75], by=["payment_type"])

@@ -210,3 +210,12 @@ def monthly_kpis(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.count_if(F.col("payment_type") == "boleto").alias("boleto_orders"),
     )
     return agg.select(*keys, "month", month_label("month").alias("month_label"), *KPI_COLUMNS[2:])
+
+
+def kpi_table(stored: DataFrame) -> DataFrame:
+    """A stored KPI mart in month order, with ``month_label`` added when absent."""
+    if "month_label" not in stored.columns:
+        stored = stored.withColumn("month_label", month_label("month"))
+    cols = [c for c in KPI_COLUMNS if c in stored.columns]
+    cols += [c for c in stored.columns if c not in cols]
+    return stored.select(*cols).orderBy("month")

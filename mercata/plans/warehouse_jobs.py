@@ -149,3 +149,8 @@ def existing_warehouse_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile a warehouse written earlier under ``root``."""
     return profile_tables(Warehouse(spark, root))
 
+
+
+def stored_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The mart a refresh wrote under ``root``, in month order, labelled."""
+    return M.kpi_table(Warehouse(spark, root).read("mart_monthly_kpis"))

@@ -31,7 +31,11 @@ def test_every_layer_is_written_with_its_row_count(spark, tiny, refresh):
 
 
 def test_mart_in_the_warehouse_equals_the_direct_job(spark, tiny, refresh):
-    stored = refresh.wh.read("mart_monthly_kpis")
+    stored = warehouse_jobs.stored_kpis(spark, refresh.wh.root)
+    unlabeled = refresh.wh.read("mart_monthly_kpis").drop("month_label")
+    from mercata.operators.models import kpi_table
+
+    assert kpi_table(unlabeled).columns == stored.columns
     direct = commerce.monthly_kpis(spark, tiny)
     assert not diff_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in direct.collect()])
 
