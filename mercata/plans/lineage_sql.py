@@ -92,6 +92,13 @@ SELECT run_id, job_namespace, job_name, outcome, started_at, ended_at,
 FROM (SELECT ends.*, started_at, epoch_us(ended_at) - epoch_us(started_at) AS d
       FROM ends LEFT JOIN starts USING (run_id) WHERE rn = 1)"""
 
+NEWEST_FIRST_EVENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time DESC NULLS LAST, job_namespace NULLS LAST, job_name NULLS LAST,
+                                   run_id NULLS LAST, event_type NULLS LAST) AS position,
+       event_time, event_type, job_namespace, job_name, run_id
+FROM (SELECT {_EVENT_TIME} AS event_time, eventType AS event_type, job.namespace AS job_namespace,
+             job.name AS job_name, run.runId AS run_id FROM lineage_events)"""
+
 SQL_BY_QUERY = {
     "lineage_edges": EDGE_COUNTS_SQL,
     "lineage_nodes": DATASET_NODES_SQL,
@@ -101,4 +108,5 @@ SQL_BY_QUERY = {
     "lineage_summary": LINEAGE_SUMMARY_SQL,
     "lineage_metrics": RUN_METRICS_SQL,
     "job_run_durations": RUN_DURATIONS_SQL,
+    "recent_events": NEWEST_FIRST_EVENTS_SQL,
 }
