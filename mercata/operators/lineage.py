@@ -212,3 +212,18 @@ def scan_summary(events: DataFrame) -> DataFrame:
         F.col("job.name").alias("job_name"), list_size("inputs").alias("input_count"),
         list_size("outputs").alias("output_count"),
         F.col("run.facets.dataQualityMetrics.rowCount").try_cast("long").alias("row_count"))
+
+
+def job_datasets(events: DataFrame) -> DataFrame:
+    """Long form of the job catalogue over all accepted events.
+
+    One row per (job_name, direction, dataset): direction is ``input`` or
+    ``output`` and ``events`` counts the accepted events that listed it, so a
+    job whose inputs changed between runs shows every dataset it ever used.
+    """
+    e = accepted_events(events).select(null_as(F.col("job.name")).alias("job_name"),
+                                       names_of("inputs").alias("input"), names_of("outputs").alias("output"))
+    lists = e.groupBy("job_name", "input", "output").agg(F.count(F.lit(1)).alias("n"))
+    long = lists.unpivot(["job_name", "n"], ["input", "output"], "direction", "datasets")
+    return (long.select("job_name", "direction", F.explode(F.array_distinct("datasets")).alias("dataset"), "n")
+            .groupBy("job_name", "direction", "dataset").agg(F.sum("n").cast("long").alias("events")))

@@ -50,3 +50,7 @@ def job_run_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, folder: str) -> DataFrame:
     return L.recent_events(events(spark, folder))
+
+
+def lineage_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return L.job_datasets(events(spark, folder))

@@ -99,6 +99,16 @@ SELECT row_number() OVER (ORDER BY event_time DESC NULLS LAST, job_namespace NUL
 FROM (SELECT {_EVENT_TIME} AS event_time, eventType AS event_type, job.namespace AS job_namespace,
              job.name AS job_name, run.runId AS run_id FROM lineage_events)"""
 
+JOB_DATASETS_SQL = "WITH " + _ACCEPTED + """,
+listed AS (
+  SELECT coalesce(a.job.name, '?') AS job_name, 'input' AS direction, d AS dataset
+  FROM accepted a, unnest(list_distinct(list_transform(a.inputs, lambda x: coalesce(x.name, '?')))) AS t(d)
+  UNION ALL
+  SELECT coalesce(a.job.name, '?'), 'output', d
+  FROM accepted a, unnest(list_distinct(list_transform(a.outputs, lambda x: coalesce(x.name, '?')))) AS t(d)
+)
+SELECT job_name, direction, dataset, count(*) AS events FROM listed GROUP BY ALL"""
+
 SQL_BY_QUERY = {
     "lineage_edges": EDGE_COUNTS_SQL,
     "lineage_nodes": DATASET_NODES_SQL,
@@ -109,4 +119,5 @@ SQL_BY_QUERY = {
     "lineage_metrics": RUN_METRICS_SQL,
     "job_run_durations": RUN_DURATIONS_SQL,
     "recent_events": NEWEST_FIRST_EVENTS_SQL,
+    "lineage_job_datasets": JOB_DATASETS_SQL,
 }

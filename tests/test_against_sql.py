@@ -50,6 +50,7 @@ CASES = [
     (lineage_reports.lineage_metrics, lineage_sql.RUN_METRICS_SQL),
     (lineage_reports.job_run_durations, lineage_sql.RUN_DURATIONS_SQL),
     (lineage_reports.recent_events, lineage_sql.NEWEST_FIRST_EVENTS_SQL),
+    (lineage_reports.lineage_job_datasets, lineage_sql.JOB_DATASETS_SQL),
 ]
 
 
