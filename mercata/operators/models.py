@@ -25,10 +25,6 @@ from mercata.functions import (
     trim_space,
 )
 
-ORDER_STATUSES = ["delivered", "shipped", "processing", "canceled", "invoiced", "unavailable",
-                  "created", "approved"]
-
-
 # ---------------------------------------------------------------- staging
 
 
