@@ -138,8 +138,15 @@ def fact_orders(staged_orders: DataFrame, staged_customers: DataFrame, staged_it
     broadcast: AQE picks one at run time from measured sizes and splits
     skewed partitions.
     """
-    items = item_rollup(staged_items).drop("items_total")
-    pays = payment_rollup(staged_payments)
+    return fact_from_rollups(staged_orders, staged_customers, item_rollup(staged_items),
+                             payment_rollup(staged_payments), processed_at)
+
+
+def fact_from_rollups(staged_orders: DataFrame, staged_customers: DataFrame, items: DataFrame,
+                      payments: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """The order fact from staged orders and customers and per-order rollups."""
+    items = items.select("order_id", "item_count", "product_count", "seller_count", "subtotal", "freight_total")
+    pays = payments.select("order_id", "paid_total", "payment_count", "max_installments", "payment_type")
     stamp = F.lit(processed_at).cast("timestamp") if processed_at else F.current_timestamp()
     joined = (staged_orders
               .join(items, "order_id", "left")
