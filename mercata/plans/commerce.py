@@ -11,10 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercata.operators import analytics as A
 from mercata.operators import models as M
 from mercata.operators.cleaning import coerce_timestamps, dedupe_exact, one_row_per_key
+from mercata.operators.quality import required_columns as check_required_columns
 from mercata.sources.tables import read_table
 
 
@@ -125,8 +127,6 @@ def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     by_state = (M.monthly_kpis(build_fact(spark, folder), by=["customer_state"])
                 .where(F.col("customer_state").isNotNull())
                 .select("customer_state", "month", F.col("order_count").cast("double").alias("value")))
@@ -199,6 +199,4 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    from mercata.operators.quality import required_columns as check
-
-    return check(build_mart(spark, folder), ["on_time_pct", "month_label", "avg_delivery_days"])
+    return check_required_columns(build_mart(spark, folder), ["on_time_pct", "month_label", "avg_delivery_days"])
