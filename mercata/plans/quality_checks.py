@@ -24,22 +24,31 @@ def rule_not_null(spark: SparkSession, folder: str, mostly: float = 0.90) -> Dat
 
 
 def _evaluate_each(spark: SparkSession, folder: str, checks: list[Rule]) -> DataFrame:
+    """Each rule on its own table, one result row per rule."""
     parts = [Q.evaluate_rules(read_table(spark, folder, r.table), [r]) for r in checks]
     return _union(parts).select("table_name", "column_name", "evaluated", "unexpected", "passed")
 
 
 def rule_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return _evaluate_each(spark, folder, [Rule("shop_orders", "order_id", "unique"),
-                                   Rule("products", "product_id", "unique"),
-                                   Rule("order_reviews", "review_id", "unique")])
+    """Key columns whose repeated values make every row of the value unexpected."""
+    return _evaluate_each(spark, folder, [
+        Rule("shop_orders", "order_id", "unique"),
+        Rule("products", "product_id", "unique"),
+        Rule("order_reviews", "review_id", "unique"),
+    ])
 
 
 def rule_in_set(spark: SparkSession, folder: str) -> DataFrame:
-    return _evaluate_each(spark, folder, [Rule("shop_orders", "order_status", "in_set", values=ORDER_STATUS_SET),
-                                   Rule("order_payments", "payment_type", "in_set", values=PAYMENT_TYPE_SET)])
+    """Status and payment type against their allowed values, exact match."""
+    return _evaluate_each(spark, folder, [
+        Rule("shop_orders", "order_status", "in_set", values=ORDER_STATUS_SET),
+        Rule("order_payments", "payment_type", "in_set", values=PAYMENT_TYPE_SET),
+    ])
 
 
 def rule_between(spark: SparkSession, folder: str) -> DataFrame:
-    return _evaluate_each(spark, folder, [Rule("order_payments", "payment_value", "between", 0.99, low=0.01,
-                                        high=100000),
-                                   Rule("products", "product_weight_g", "between", 0.95, low=1, high=100000)])
+    """Payment values and product weights against inclusive bounds with a tolerance."""
+    return _evaluate_each(spark, folder, [
+        Rule("order_payments", "payment_value", "between", 0.99, low=0.01, high=100000),
+        Rule("products", "product_weight_g", "between", 0.95, low=1, high=100000),
+    ])
