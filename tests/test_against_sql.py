@@ -6,7 +6,15 @@ import pytest
 from compare import diff_rows
 from duck import run_sql
 
-from mercata.plans import commerce, commerce_sql, lineage_reports, lineage_sql, quality_checks, quality_sql
+from mercata.plans import (
+    commerce,
+    commerce_sql,
+    lineage_reports,
+    lineage_sql,
+    quality_checks,
+    quality_sql,
+    warehouse_jobs,
+)
 
 CASES = [
     (commerce.stage_orders, commerce_sql.STAGED_ORDERS_SQL),
@@ -64,3 +72,18 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     assert list(df.columns) == cols, (df.columns, cols)
     problems = diff_rows(got, want)
     assert not problems, "\n".join(problems)
+
+
+REPORT_CASES = [
+    (warehouse_jobs.quality_validation, quality_sql.RULE_RESULTS_SQL),
+    (warehouse_jobs.quality_pass_rate, quality_sql.PASS_RATE_SQL),
+    (warehouse_jobs.quality_failures, quality_sql.FAILED_RULES_SQL),
+    (warehouse_jobs.quality_totals, quality_sql.VALIDATION_TOTALS_SQL),
+    (commerce.required_columns, quality_sql.REQUIRED_MART_COLUMNS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_report_matches_sql(spark, data_root, folder_name, job, sql):
+    test_job_matches_sql(spark, data_root, folder_name, job, sql)
