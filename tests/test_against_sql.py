@@ -14,6 +14,7 @@ from mercata.plans import (
     quality_checks,
     quality_sql,
     warehouse_jobs,
+    warehouse_sql,
 )
 
 CASES = [
@@ -80,6 +81,9 @@ REPORT_CASES = [
     (warehouse_jobs.quality_failures, quality_sql.FAILED_RULES_SQL),
     (warehouse_jobs.quality_totals, quality_sql.VALIDATION_TOTALS_SQL),
     (commerce.required_columns, quality_sql.REQUIRED_MART_COLUMNS_SQL),
+    (warehouse_jobs.layered_refresh, warehouse_sql.WRITTEN_TABLE_ROWS_SQL),
+    (warehouse_jobs.table_profile, warehouse_sql.WAREHOUSE_PROFILE_SQL),
+    (warehouse_jobs.source_fallback, warehouse_sql.STAGING_SOURCES_SQL),
 ]
 
 
