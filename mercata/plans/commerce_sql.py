@@ -313,6 +313,7 @@ SQL_BY_QUERY = {
     "item_rollup": ITEMS_BY_ORDER_SQL,
     "payment_rollup": PAYMENTS_BY_ORDER_SQL,
     "monthly_kpis": MONTHLY_KPIS_SQL,
+    "monthly_kpis_stream": MONTHLY_KPIS_SQL,
     "monthly_kpis_by_state": MONTHLY_KPIS_BY_STATE_SQL,
     "kpi_period": REVENUE_PERIOD_SQL,
     "kpi_stats": REVENUE_STATS_SQL,

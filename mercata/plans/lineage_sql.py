@@ -109,6 +109,11 @@ listed AS (
 )
 SELECT job_name, direction, dataset, count(*) AS events FROM listed GROUP BY ALL"""
 
+AUDIT_COUNTS_BY_JOB_SQL = "WITH " + _ACCEPTED + """
+SELECT job_name, count(*) AS complete_events, count_if(status = 'OK') AS ok_events,
+       count_if(status = 'INCOMPLETE') AS incomplete_events
+FROM audit GROUP BY job_name"""
+
 SQL_BY_QUERY = {
     "lineage_edges": EDGE_COUNTS_SQL,
     "lineage_nodes": DATASET_NODES_SQL,
@@ -120,4 +125,5 @@ SQL_BY_QUERY = {
     "job_run_durations": RUN_DURATIONS_SQL,
     "recent_events": NEWEST_FIRST_EVENTS_SQL,
     "lineage_job_datasets": JOB_DATASETS_SQL,
+    "lineage_audit_stream": AUDIT_COUNTS_BY_JOB_SQL,
 }

@@ -98,6 +98,8 @@ results AS (
 
 RULE_RESULTS_SQL = _RAW_RULES + "SELECT * FROM results"
 
+ORDER_RULE_RESULTS_SQL = _RAW_RULES + "SELECT * FROM results WHERE table_name = 'orders'"
+
 PASS_RATE_SQL = _RAW_RULES + """
 SELECT table_name, count(*) AS rules, count_if(passed) AS passed,
        round_even(100.0 * count_if(passed) / count(*), 1) AS pass_pct
@@ -131,4 +133,5 @@ SQL_BY_QUERY = {
     "quality_failures": FAILED_RULES_SQL,
     "quality_totals": VALIDATION_TOTALS_SQL,
     "required_columns": REQUIRED_MART_COLUMNS_SQL,
+    "quality_rules_stream": ORDER_RULE_RESULTS_SQL,
 }
