@@ -114,6 +114,17 @@ SELECT job_name, count(*) AS complete_events, count_if(status = 'OK') AS ok_even
        count_if(status = 'INCOMPLETE') AS incomplete_events
 FROM audit GROUP BY job_name"""
 
+DOWNSTREAM_HOPS_SQL = "WITH RECURSIVE " + _ACCEPTED + """,
+links AS (SELECT DISTINCT source, target FROM edges),
+walk(dataset, downstream, hops) AS (
+  SELECT source, target, 1 FROM links
+  UNION
+  SELECT w.dataset, l.target, w.hops + 1
+  FROM walk w JOIN links l ON l.source = w.downstream
+  WHERE w.hops < (SELECT count(*) FROM nodes)
+)
+SELECT dataset, downstream, CAST(min(hops) AS BIGINT) AS hops FROM walk GROUP BY dataset, downstream"""
+
 SQL_BY_QUERY = {
     "lineage_edges": EDGE_COUNTS_SQL,
     "lineage_nodes": DATASET_NODES_SQL,
@@ -126,4 +137,5 @@ SQL_BY_QUERY = {
     "recent_events": NEWEST_FIRST_EVENTS_SQL,
     "lineage_job_datasets": JOB_DATASETS_SQL,
     "lineage_audit_stream": AUDIT_COUNTS_BY_JOB_SQL,
+    "lineage_reachability": DOWNSTREAM_HOPS_SQL,
 }

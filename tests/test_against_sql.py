@@ -61,6 +61,7 @@ CASES = [
     (lineage_reports.job_run_durations, lineage_sql.RUN_DURATIONS_SQL),
     (lineage_reports.recent_events, lineage_sql.NEWEST_FIRST_EVENTS_SQL),
     (lineage_reports.lineage_job_datasets, lineage_sql.JOB_DATASETS_SQL),
+    (lineage_reports.lineage_reachability, lineage_sql.DOWNSTREAM_HOPS_SQL),
 ]
 
 
