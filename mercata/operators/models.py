@@ -132,11 +132,11 @@ def fact_orders(staged_orders: DataFrame, staged_customers: DataFrame, staged_it
                 staged_payments: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """The 21-column order fact, one row per staged order.
 
-    Both rollups are keyed by ``order_id`` and come out of their aggregation
-    hash-partitioned on it, so the two order joins reuse that partitioning;
-    customers are joined last on ``customer_id``. No side is forced to a
-    broadcast: AQE picks one at run time from measured sizes and splits
-    skewed partitions.
+    Staged orders meet staged customers first (on ``customer_id``), then the
+    two per-order rollups, which come out of their aggregation
+    hash-partitioned on ``order_id`` so both order joins share one shuffle of
+    the orders side. No side is forced to a broadcast: AQE picks one at run
+    time from measured sizes and splits skewed partitions.
     """
     return fact_from_rollups(staged_orders, staged_customers, item_rollup(staged_items),
                              payment_rollup(staged_payments), processed_at)
@@ -148,11 +148,14 @@ def fact_from_rollups(staged_orders: DataFrame, staged_customers: DataFrame, ite
     items = items.select("order_id", "item_count", "product_count", "seller_count", "subtotal", "freight_total")
     pays = payments.select("order_id", "paid_total", "payment_count", "max_installments", "payment_type")
     stamp = F.lit(processed_at).cast("timestamp") if processed_at else F.current_timestamp()
+    # Customers first: the staged orders are still narrow when they are
+    # shuffled by customer_id; the wider rows are then shuffled once by
+    # order_id, where both rollups already sit hash-partitioned.
     joined = (staged_orders
-              .join(items, "order_id", "left")
-              .join(pays, "order_id", "left")
               .join(staged_customers.select("customer_id", "customer_city", "customer_state"),
-                    "customer_id", "left"))
+                    "customer_id", "left")
+              .join(items, "order_id", "left")
+              .join(pays, "order_id", "left"))
     zero_long, zero_money = F.lit(0).cast("long"), F.lit(0.0)
     return joined.select(
         "order_id", "customer_id", "customer_city", "customer_state", "order_status",
