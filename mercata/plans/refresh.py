@@ -2,8 +2,8 @@
 
 Each step reads its inputs from the warehouse (or the sources), writes one
 table that replaces any earlier copy, and records START and COMPLETE or FAIL
-events with row-count metrics taken from ``Observation``s on the write
-itself. Reading each layer back from storage cuts the lineage between steps,
+events with row-count metrics; written counts come from an ``Observation``
+on the write itself. Reading each layer back from storage cuts the lineage between steps,
 so an executor lost late in the run never recomputes the whole chain.
 
 A failed ingest is retried and then skipped; steps whose input is missing
@@ -16,7 +16,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,10 +126,12 @@ class LayeredRefresh:
         for attempt in range(self.ingest_retries + 1):
             try:
                 src = normalize_headers(self.read_source(entry))
-                seen = Observation(f"read_{entry.table}_{attempt}")
-                kept = self.wh.replace(out, coerce_timestamps(dedupe_exact(
-                    src.observe(seen, F.count(F.lit(1)).alias("rows")))))
-                read = int(seen.get["rows"])
+                # Rows read come from their own count: an observation before
+                # the de-duplication shuffle would sit in a map stage, whose
+                # re-run after a lost executor could count rows twice. The
+                # written count is observed in the final stage of the write.
+                read = src.count()
+                kept = self.wh.replace(out, coerce_timestamps(dedupe_exact(src)))
                 status = IngestStatus(entry.table, "loaded", kept, len(src.columns), read - kept)
                 self.result.written[out] = kept
                 self.events.emit(job, "COMPLETE", run, [self.source_ds(entry)], [self.ds(out)],
