@@ -107,3 +107,11 @@ def test_trend_zero_fills_nulls_and_skips_missing_months(spark):
     assert [r["value"] for r in rows] == [1.0, 0.0, 5.0]
     # Least squares through (0, 1), (1, 0), (2, 5): slope 2, intercept 0.
     assert [round(r["trend"], 9) for r in rows] == [0.0, 2.0, 4.0]
+
+
+def test_command_line_lists_every_report():
+    from mercata.__main__ import reports
+
+    names = set(reports())
+    assert {"monthly_kpis", "payment_box", "lineage_edges", "rule_unique", "layered_refresh"} <= names
+    assert "events" not in names and "staged" not in names
