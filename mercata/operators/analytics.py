@@ -272,9 +272,9 @@ def category_monthly_sales(staged_items: DataFrame, staged_orders: DataFrame, pr
                    .groupBy("order_id").agg(F.min("purchased_at").alias("first_purchase"))
                    .select("order_id", month_start("first_purchase").alias("month")))
     product = one_row_per_key(products, "product_id").select("product_id", "product_category_name")
-    names = category_names.select("product_category_name", "product_category_name_english") \
-                          .where(F.col("product_category_name").isNotNull()) \
-                          .dropDuplicates(["product_category_name"])
+    # One English name per category; a repeated category keeps the smallest name.
+    names = one_row_per_key(category_names.select("product_category_name", "product_category_name_english"),
+                            "product_category_name")
     items = (staged_items.join(order_month, "order_id")
              .join(product, "product_id", "left")
              .join(names, "product_category_name", "left"))
