@@ -23,9 +23,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
 
     Rows equal in every sort column get adjacent positions in arbitrary order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count AQE may merge neighbouring range partitions,
+    # which keeps them in order; the partition ids below are read afterwards.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()))
     # monotonically_increasing_id packs the partition id in its upper bits and

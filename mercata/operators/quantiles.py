@@ -25,16 +25,14 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float], by: l
     Groups without values have no rows.
     """
     keys = list(by or [])
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, F.col(value).cast("double").alias("v"))
               .agg(F.count(F.lit(1)).alias("c")))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("v").asc()]
     # Range bounds are sampled; the checkpoint pins each row to one partition so
     # the per-partition totals and the running counts come from the same split.
-    tagged = counts.repartitionByRange(n_parts, *order).withColumn(_PART, F.spark_partition_id()) \
-                   .checkpoint(eager=True)
+    ranged = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
+    tagged = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sizes = tagged.groupBy(_PART).agg(F.sum("c").alias("__n"))
     offsets = sizes.select(_PART, F.coalesce(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercata.operators.ordering import rank_within, with_position
 
 
-def test_positions_follow_the_order_with_extra_columns(spark):
+@pytest.mark.parametrize("partitions", [None, 7])
+def test_positions_follow_the_order_with_extra_columns(spark, partitions):
     # A permutation of 0..19999 with a second column that the sort does not use.
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).alias("v"), (F.col("id") % 3).alias("g"))
-    rows = with_position(df, [F.col("v").asc()]).collect()
+    rows = with_position(df, [F.col("v").asc()], partitions=partitions).collect()
     assert sorted(r["position"] for r in rows) == list(range(1, 20001))
     assert all(r["position"] == r["v"] + 1 for r in rows)
 
@@ -50,6 +52,8 @@ def test_exact_quantiles_match_percentile(spark):
     for r in want:
         for q, value in zip(qs, r["p"]):
             assert abs(got[(r["g"], q)] - value) < 1e-9, (r["g"], q, got[(r["g"], q)], value)
+    spread = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", qs, by=["g"], partitions=5).collect()}
+    assert spread == got
     whole = {r["q"]: r["value"] for r in exact_quantiles(df, "v", qs).collect()}
     expect = df.agg(F.percentile("v", qs)).first()[0]
     assert all(abs(whole[q] - e) < 1e-9 for q, e in zip(qs, expect))
