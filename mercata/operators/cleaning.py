@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercata.functions import coerce_to_timestamp, nulls_last_key
 
@@ -38,16 +39,23 @@ def is_time_column(name: str) -> bool:
     return "date" in name or "timestamp" in name
 
 
-def coerce_timestamps(df: DataFrame) -> DataFrame:
+def coerce_timestamps(df: DataFrame, formats: list[str] | None = None) -> DataFrame:
     """Cast time columns (by name) to ``timestamp_ntz``; bad text becomes null.
 
-    Only ISO date-times of real calendar dates survive; other columns,
-    including ``order_approved_at``, keep their type.
+    By default only ISO date-times of real calendar dates survive. ``formats``
+    adds datetime patterns (for example ``"dd/MM/yyyy HH:mm"``) tried in order
+    on text that is not ISO. Other columns, including ``order_approved_at``,
+    keep their type.
     """
-    return df.select(*[
-        coerce_to_timestamp(df, c).alias(c) if is_time_column(c) else F.col(c)
-        for c in df.columns
-    ])
+    def coerce(c: str) -> Column:
+        parsed = coerce_to_timestamp(df, c)
+        if formats and isinstance(df.schema[c].dataType, T.StringType):
+            text = F.trim(F.col(c))
+            parsed = F.coalesce(parsed, *[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz")
+                                          for f in formats])
+        return parsed
+
+    return df.select(*[coerce(c).alias(c) if is_time_column(c) else F.col(c) for c in df.columns])
 
 
 def one_row_per_key(df: DataFrame, key: str, order_by: list[str] | None = None) -> DataFrame:

@@ -81,7 +81,7 @@ class LayeredRefresh:
     def __init__(self, spark: SparkSession, source_folder: str, root: str,
                  manifest: list[SourceEntry] | None = None, namespace: str = "mercata",
                  ingest_retries: int = 2, retry_wait_seconds: float = 0.0, processed_at=None,
-                 parallel_jobs: int = 4):
+                 parallel_jobs: int = 4, time_formats: list[str] | None = None):
         self.spark = spark
         self.source_folder = source_folder.rstrip("/")
         self.wh = Warehouse(spark, root)
@@ -92,6 +92,7 @@ class LayeredRefresh:
         self.retry_wait_seconds = retry_wait_seconds
         self.processed_at = processed_at
         self.parallel_jobs = max(1, parallel_jobs)
+        self.time_formats = time_formats
         self.result = RefreshResult()
 
     def _each(self, fn, items):
@@ -131,7 +132,7 @@ class LayeredRefresh:
                 # re-run after a lost executor could count rows twice. The
                 # written count is observed in the final stage of the write.
                 read = src.count()
-                kept = self.wh.replace(out, coerce_timestamps(dedupe_exact(src)))
+                kept = self.wh.replace(out, coerce_timestamps(dedupe_exact(src), self.time_formats))
                 status = IngestStatus(entry.table, "loaded", kept, len(src.columns), read - kept)
                 self.result.written[out] = kept
                 self.events.emit(job, "COMPLETE", run, [self.source_ds(entry)], [self.ds(out)],

@@ -115,3 +115,11 @@ def test_command_line_lists_every_report():
     names = set(reports())
     assert {"monthly_kpis", "payment_box", "lineage_edges", "rule_unique", "layered_refresh"} <= names
     assert "events" not in names and "staged" not in names
+
+
+def test_extra_time_formats_are_opt_in(spark):
+    df = spark.createDataFrame([("31/12/2022 10:00",), ("2022-12-31 10:00:00",), ("junk",)], "ship_date string")
+    default = [r[0] for r in coerce_timestamps(df).collect()]
+    assert default[0] is None and default[1].isoformat() == "2022-12-31T10:00:00" and default[2] is None
+    extra = [r[0] for r in coerce_timestamps(df, formats=["dd/MM/yyyy HH:mm"]).collect()]
+    assert [v.isoformat() if v else None for v in extra] == ["2022-12-31T10:00:00", "2022-12-31T10:00:00", None]
