@@ -305,35 +305,4 @@ ORDER BY product_id, product_category_name NULLS LAST, product_name_lenght NULLS
          product_description_lenght NULLS LAST, product_photos_qty NULLS LAST, product_weight_g NULLS LAST,
          product_length_cm NULLS LAST, product_height_cm NULLS LAST, product_width_cm NULLS LAST"""
 
-SQL_BY_QUERY = {
-    "stage_orders": STAGED_ORDERS_SQL,
-    "stage_customers": STAGED_CUSTOMERS_SQL,
-    "stage_items": STAGED_ITEMS_SQL,
-    "stage_payments": STAGED_PAYMENTS_SQL,
-    "item_rollup": ITEMS_BY_ORDER_SQL,
-    "payment_rollup": PAYMENTS_BY_ORDER_SQL,
-    "monthly_kpis": MONTHLY_KPIS_SQL,
-    "monthly_kpis_stream": MONTHLY_KPIS_SQL,
-    "monthly_kpis_by_state": MONTHLY_KPIS_BY_STATE_SQL,
-    "kpi_period": REVENUE_PERIOD_SQL,
-    "kpi_stats": REVENUE_STATS_SQL,
-    "kpi_trend": ON_TIME_TREND_SQL,
-    "kpi_trend_by_state": ORDERS_TREND_BY_STATE_SQL,
-    "kpi_long": KPI_LONG_SQL,
-    "seasonality": SEASONALITY_SQL,
-    "distribution_base": DISTRIBUTION_BASE_SQL,
-    "tail_trim": TAIL_TRIM_SQL,
-    "value_histogram": VALUE_HISTOGRAM_SQL,
-    "delivery_histogram": DELIVERY_HISTOGRAM_SQL,
-    "payment_box": PAYMENT_BOX_SQL,
-    "on_time_by_state": ON_TIME_BY_STATE_SQL,
-    "on_time_by_state_month": ON_TIME_BY_STATE_MONTH_SQL,
-    "seller_kpis": SELLER_KPIS_SQL,
-    "category_monthly_sales": CATEGORY_MONTHLY_SALES_SQL,
-    "repeat_customers": REPEAT_CUSTOMERS_SQL,
-    "table_preview": TABLE_PREVIEW_SQL,
-    "dedupe_exact": DISTINCT_ORDER_ITEMS_SQL,
-    "coerce_timestamps": COERCED_ORDER_TIMES_SQL,
-    "one_row_per_key": ONE_PRODUCT_PER_ID_SQL,
-    "kpi_csv_export": STAGED_CTES + "SELECT * FROM mart WHERE month_label BETWEEN '2022-01' AND '2022-12'",
-}
+KPI_EXPORT_PERIOD_SQL = STAGED_CTES + "SELECT * FROM mart WHERE month_label BETWEEN '2022-01' AND '2022-12'"

@@ -124,18 +124,3 @@ walk(dataset, downstream, hops) AS (
   WHERE w.hops < (SELECT count(*) FROM nodes)
 )
 SELECT dataset, downstream, CAST(min(hops) AS BIGINT) AS hops FROM walk GROUP BY dataset, downstream"""
-
-SQL_BY_QUERY = {
-    "lineage_edges": EDGE_COUNTS_SQL,
-    "lineage_nodes": DATASET_NODES_SQL,
-    "lineage_audit": EVENT_AUDIT_SQL,
-    "lineage_layout": LAYER_LAYOUT_SQL,
-    "lineage_jobs": NEWEST_JOB_LISTS_SQL,
-    "lineage_summary": LINEAGE_SUMMARY_SQL,
-    "lineage_metrics": RUN_METRICS_SQL,
-    "job_run_durations": RUN_DURATIONS_SQL,
-    "recent_events": NEWEST_FIRST_EVENTS_SQL,
-    "lineage_job_datasets": JOB_DATASETS_SQL,
-    "lineage_audit_stream": AUDIT_COUNTS_BY_JOB_SQL,
-    "lineage_reachability": DOWNSTREAM_HOPS_SQL,
-}

@@ -121,17 +121,3 @@ FROM results"""
 REQUIRED_MART_COLUMNS_SQL = """
 SELECT column_name, true AS present
 FROM (VALUES ('on_time_pct'), ('month_label'), ('avg_delivery_days')) AS t(column_name)"""
-
-SQL_BY_QUERY = {
-    "rule_not_null": NOT_NULL_ORDERS_SQL,
-    "rule_unique": UNIQUE_KEYS_SQL,
-    "rule_in_set": ALLOWED_VALUES_SQL,
-    "rule_between": BOUNDED_VALUES_SQL,
-    "quality_validation": RULE_RESULTS_SQL,
-    "quality_results_roundtrip": RULE_RESULTS_SQL,
-    "quality_pass_rate": PASS_RATE_SQL,
-    "quality_failures": FAILED_RULES_SQL,
-    "quality_totals": VALIDATION_TOTALS_SQL,
-    "required_columns": REQUIRED_MART_COLUMNS_SQL,
-    "quality_rules_stream": ORDER_RULE_RESULTS_SQL,
-}

@@ -40,10 +40,3 @@ SELECT scenario, table_name, source_table, CAST(staged_rows AS BIGINT) AS staged
   UNION ALL SELECT 'with_validated', 'orders', 'validated_orders', (SELECT count(*) FROM stg_orders)
   UNION ALL SELECT 'with_validated', 'order_payments', 'validated_order_payments',
             (SELECT count(*) FROM stg_payments))"""
-
-SQL_BY_QUERY = {
-    "layered_refresh": WRITTEN_TABLE_ROWS_SQL,
-    "refresh_restart": WRITTEN_TABLE_ROWS_SQL,
-    "table_profile": WAREHOUSE_PROFILE_SQL,
-    "source_fallback": STAGING_SOURCES_SQL,
-}

@@ -86,6 +86,7 @@ REPORT_CASES = [
     (warehouse_jobs.layered_refresh, warehouse_sql.WRITTEN_TABLE_ROWS_SQL),
     (warehouse_jobs.table_profile, warehouse_sql.WAREHOUSE_PROFILE_SQL),
     (warehouse_jobs.source_fallback, warehouse_sql.STAGING_SOURCES_SQL),
+    (warehouse_jobs.kpi_csv_export, commerce_sql.KPI_EXPORT_PERIOD_SQL),
     (stream_jobs.monthly_kpis_stream, commerce_sql.MONTHLY_KPIS_SQL),
     (stream_jobs.quality_rules_stream, quality_sql.ORDER_RULE_RESULTS_SQL),
     (stream_jobs.lineage_audit_stream, lineage_sql.AUDIT_COUNTS_BY_JOB_SQL),
