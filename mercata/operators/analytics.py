@@ -18,7 +18,7 @@ from mercata.functions import (
     round_half_even,
     to_cents,
 )
-from mercata.operators.cleaning import one_row_per_key
+from mercata.operators.cleaning import dedupe_exact, one_row_per_key
 from mercata.operators.models import KPI_METRICS, kpi_base
 from mercata.operators.quantiles import exact_quantiles
 
@@ -339,3 +339,44 @@ def table_preview(fact: DataFrame, n: int = 5) -> DataFrame:
     return (top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
             .select("position", "order_id", "order_status", "purchased_at", "item_count", "paid_total",
                     "payment_type"))
+
+
+# ---------------------------------------------------------------- reviews
+
+DELIVERY_STATUSES = ["on_time", "late", "unknown", "not_delivered"]
+
+
+def order_delivery_outcome(fact: DataFrame) -> DataFrame:
+    """One row per delivered order id: was it on time.
+
+    A repeated order id keeps its latest delivery (ties prefer on time, then
+    late, then unknown), picked by a partially aggregated ``max`` of a struct.
+    """
+    key = F.struct(F.col("delivered_at").isNotNull().alias("known"), F.col("delivered_at").alias("at"),
+                   F.col("on_time").alias("on_time"))
+    return (fact.where(F.col("order_status") == "delivered")
+            .groupBy("order_id").agg(F.max(key).alias("k"))
+            .select("order_id", F.col("k.on_time").alias("on_time"), F.lit(True).alias("delivered")))
+
+
+def review_scores_by_delivery(reviews: DataFrame, fact: DataFrame) -> DataFrame:
+    """Review scores by the delivery outcome of the reviewed order.
+
+    Reviews (exact repeats removed, with an order and a score) are joined to
+    their order's outcome: on_time, late, unknown (delivered, times missing) or
+    not_delivered. Per outcome: reviews, mean score, and the shares of low
+    scores (1-2) and top scores (5), as percentages with 2 decimals.
+    """
+    scored = (dedupe_exact(reviews)
+              .where(F.col("order_id").isNotNull() & F.col("review_score").isNotNull())
+              .select("order_id", F.col("review_score").cast("long").alias("score")))
+    outcome = order_delivery_outcome(fact)
+    status = (F.when(F.col("delivered").isNull(), "not_delivered")
+              .when(F.col("on_time"), "on_time").when(~F.col("on_time"), "late").otherwise("unknown"))
+    n = F.count(F.lit(1))
+    return (scored.join(outcome, "order_id", "left")
+            .groupBy(status.alias("delivery_status"))
+            .agg(n.alias("reviews"),
+                 exact_mean(F.sum("score"), n, 2).alias("avg_score"),
+                 exact_mean(F.count_if(F.col("score") <= 2) * 100, n, 2).alias("low_score_pct"),
+                 exact_mean(F.count_if(F.col("score") == 5) * 100, n, 2).alias("top_score_pct")))

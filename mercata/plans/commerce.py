@@ -200,3 +200,7 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
     return check_required_columns(build_mart(spark, folder), ["on_time_pct", "month_label", "avg_delivery_days"])
+
+
+def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return A.review_scores_by_delivery(read_table(spark, folder, "order_reviews"), build_fact(spark, folder))

@@ -306,3 +306,22 @@ ORDER BY product_id, product_category_name NULLS LAST, product_name_lenght NULLS
          product_length_cm NULLS LAST, product_height_cm NULLS LAST, product_width_cm NULLS LAST"""
 
 KPI_EXPORT_PERIOD_SQL = STAGED_CTES + "SELECT * FROM mart WHERE month_label BETWEEN '2022-01' AND '2022-12'"
+
+REVIEW_SCORES_BY_DELIVERY_SQL = STAGED_CTES + f""",
+outcome AS (
+  SELECT order_id, first(on_time ORDER BY delivered_at IS NOT NULL DESC, delivered_at DESC NULLS LAST,
+                               on_time DESC NULLS LAST) AS on_time
+  FROM fact WHERE order_status = 'delivered' GROUP BY order_id
+),
+scored AS (
+  SELECT r.order_id, CAST(r.review_score AS BIGINT) AS score,
+         CASE WHEN o.order_id IS NULL THEN 'not_delivered' WHEN o.on_time THEN 'on_time'
+              WHEN NOT o.on_time THEN 'late' ELSE 'unknown' END AS delivery_status
+  FROM (SELECT DISTINCT * FROM order_reviews) r LEFT JOIN outcome o USING (order_id)
+  WHERE r.order_id IS NOT NULL AND r.review_score IS NOT NULL
+)
+SELECT delivery_status, count(*) AS reviews,
+       {_ratio('sum(score) * 100', 'count(*)')} / 100.0 AS avg_score,
+       {_ratio('count_if(score <= 2) * 10000', 'count(*)')} / 100.0 AS low_score_pct,
+       {_ratio('count_if(score = 5) * 10000', 'count(*)')} / 100.0 AS top_score_pct
+FROM scored GROUP BY delivery_status"""

@@ -47,6 +47,7 @@ CASES = [
     (commerce.dedupe_order_items, commerce_sql.DISTINCT_ORDER_ITEMS_SQL),
     (commerce.coerce_order_times, commerce_sql.COERCED_ORDER_TIMES_SQL),
     (commerce.one_product_per_id, commerce_sql.ONE_PRODUCT_PER_ID_SQL),
+    (commerce.review_scores_by_delivery, commerce_sql.REVIEW_SCORES_BY_DELIVERY_SQL),
     (quality_checks.rule_not_null, quality_sql.NOT_NULL_ORDERS_SQL),
     (quality_checks.rule_unique, quality_sql.UNIQUE_KEYS_SQL),
     (quality_checks.rule_in_set, quality_sql.ALLOWED_VALUES_SQL),

@@ -15,7 +15,7 @@ JOBS = [
     commerce.tail_trim, commerce.value_histogram, commerce.delivery_histogram, commerce.payment_box,
     commerce.on_time_by_state, commerce.on_time_by_state_month, commerce.seller_kpis,
     commerce.category_monthly_sales, commerce.repeat_customers, commerce.monthly_customers_approx,
-    commerce.order_value_quantiles_approx, commerce.table_preview,
+    commerce.order_value_quantiles_approx, commerce.table_preview, commerce.review_scores_by_delivery,
     quality_checks.rule_not_null, quality_checks.rule_unique, quality_checks.rule_in_set,
     quality_checks.rule_between,
     lineage_reports.lineage_edges, lineage_reports.lineage_nodes, lineage_reports.lineage_layout,
