@@ -28,6 +28,7 @@ from mercata.sources.warehouse import Warehouse
 
 
 def run_refresh(spark: SparkSession, folder: str, purpose: str = "warehouse", **kwargs) -> LayeredRefresh:
+    """Run one refresh into a new warehouse folder and return it."""
     refresh = LayeredRefresh(spark, folder, new_run_folder(spark, purpose), **kwargs)
     refresh.run()
     return refresh
@@ -86,18 +87,22 @@ def quality_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven rule results of a validation run."""
     return quality_results(spark, folder)
 
 
 def quality_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules run, passed and pass rate per table."""
     return Q.pass_rate(quality_results(spark, folder))
 
 
 def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed rules with table, column and rule kind."""
     return Q.failures(quality_results(spark, folder))
 
 
 def quality_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules run and passed, and validated tables published with rows."""
     refresh = _validated(spark, folder)
     published = sum(1 for name, n in refresh.result.written.items() if name.startswith("validated_") and n > 0)
     return Q.totals(read_quality_results(spark, f"{refresh.wh.root}/{RESULTS_FILE}"), published)
