@@ -1,9 +1,10 @@
-"""Sequential positions over a total order without a single-partition window.
+"""Sequential positions over a total order without an unbounded single task.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the sort key and sorted within each
-partition; each row's position is its index inside its partition plus the
-number of rows in all earlier partitions. The per-partition counts form a
+``row_number()`` over an unpartitioned window moves every row into one task,
+which is used only after a size check. Beyond it the rows are
+range-partitioned on the sort key and sorted within each partition; each
+row's position is its index inside its partition plus the number of rows in
+all earlier partitions. The per-partition counts form a
 table with one row per partition, a size fixed by the partition count, so it
 is broadcast safely.
 """
@@ -17,12 +18,21 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
+# Most rows numbered inside a single task; beyond this the rows are
+# range-partitioned instead.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order``.
 
     Rows equal in every sort column get adjacent positions in arbitrary order.
+    The rows are counted first: up to ``single_task_limit`` of them are
+    numbered by one ``row_number`` window; more are range-partitioned.
     """
+    if partitions is None and df.count() <= single_task_limit:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     # Without an explicit count AQE may merge neighbouring range partitions,
     # which keeps them in order; the partition ids below are read afterwards.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
@@ -46,14 +56,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
             .drop(_PART, _LOCAL, "__offset"))
 
 
-def rank_within(df: DataFrame, group_col: str, order: list[Column], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group_col: str, order: list[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
     """0-based rank of each row within ``group_col`` by ``order``.
 
     Built on :func:`with_position` over (group, order): a row's rank is its
     global position minus the first position of its group. Group starts are
     one row per group, joined back without any window over a whole group.
     """
-    positioned = with_position(df, [F.col(group_col).asc_nulls_last(), *order], name="__pos")
+    positioned = with_position(df, [F.col(group_col).asc_nulls_last(), *order], name="__pos",
+                               partitions=partitions)
     starts = positioned.groupBy(group_col).agg(F.min("__pos").alias("__start"))
     return (positioned.join(starts, group_col, "left")
             .withColumn(name, F.col("__pos") - F.col("__start"))

@@ -19,11 +19,12 @@ def test_positions_follow_the_order_with_extra_columns(spark, partitions):
     assert all(r["position"] == r["v"] + 1 for r in rows)
 
 
-def test_ranks_restart_in_every_group_even_when_one_group_dominates(spark):
+@pytest.mark.parametrize("partitions", [None, 4])
+def test_ranks_restart_in_every_group_even_when_one_group_dominates(spark, partitions):
     # Group 0 holds most rows, as a hot layer or key would.
     df = spark.range(0, 5000).select(F.col("id").alias("v"),
                                      F.when(F.col("id") % 10 == 0, 1).otherwise(0).alias("g"))
-    rows = rank_within(df, "g", [F.col("v").desc()]).collect()
+    rows = rank_within(df, "g", [F.col("v").desc()], partitions=partitions).collect()
     groups = defaultdict(list)
     for r in rows:
         groups[r["g"]].append((-r["v"], r["rank"]))
