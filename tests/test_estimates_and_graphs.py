@@ -96,3 +96,20 @@ def test_edges_from_made_up_events(spark):
     summary = L.summary(events).first()
     assert (summary["events"], summary["complete_events"], summary["jobs"], summary["datasets"],
             summary["edges"], summary["intact"]) == (4, 3, 1, 4, 8, False)
+
+
+def test_job_catalogue_newest_or_oldest_event(spark):
+    # Made-up events: one job whose inputs changed between runs, plus an
+    # event without a time, which counts as the oldest.
+    from mercata.sources.events import EVENT_SCHEMA
+
+    def ev(t, ins, run):
+        return ("COMPLETE", t, (run, None), ("ns", "job"), [("ns", d) for d in ins], [("ns", "out")], "p", "s")
+
+    events = spark.createDataFrame([ev("2024-01-01T00:00:00Z", ["a"], "r1"),
+                                    ev("2024-02-01T00:00:00+00:00", ["a", "b"], "r2"),
+                                    ev(None, ["z"], "r0")], EVENT_SCHEMA)
+    newest = L.jobs(events).first()
+    oldest = L.jobs(events, newest=False).first()
+    assert (newest["inputs"], newest["outputs"]) == (["a", "b"], ["out"])
+    assert oldest["inputs"] == ["z"]
