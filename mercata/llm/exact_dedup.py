@@ -24,7 +24,7 @@ def _judged(docs: DataFrame, carried: list[str], text: str, key: str, max_blocks
                          F.length(content).alias("points"),
                          F.sha2(F.regexp_replace(content, r"[\x20\x09-\x0D]+", ""), 256).alias("digest"))
     blocks = blocks_for(docs.count(), max_blocks)
-    seen = filter_of(hashed, "digest", blocks, hits=2)
+    seen = stored(filter_of(hashed, "digest", blocks, hits=2), "repeated-bits")
     judged = tested(hashed, "digest", seen, blocks, "repeated")
 
     single = judged.where("NOT repeated").select(
