@@ -5,6 +5,8 @@ from mercata.functions.expressions import (
     coerce_to_timestamp,
     div_round_half_away,
     exact_mean,
+    fold_lower,
+    fold_upper,
     from_cents,
     last_path_segment,
     list_size,
@@ -28,6 +30,8 @@ __all__ = [
     "coerce_to_timestamp",
     "div_round_half_away",
     "exact_mean",
+    "fold_lower",
+    "fold_upper",
     "from_cents",
     "last_path_segment",
     "list_size",

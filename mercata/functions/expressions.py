@@ -34,6 +34,17 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
 
 
+def fold_lower(c: Column | str) -> Column:
+    """Lower case of each character by itself; of two resulting characters the first."""
+    return F.array_join(F.transform(F.split(col_of(c), ""), lambda ch: F.substring(F.lower(ch), 1, 1)), "")
+
+
+def fold_upper(c: Column | str) -> Column:
+    """Upper case of each character by itself; one without a single upper-case character stays."""
+    return F.array_join(F.transform(F.split(col_of(c), ""), lambda ch: F.when(F.length(F.upper(ch)) == 1, F.upper(ch))
+                                    .otherwise(ch)), "")
+
+
 def parse_iso_datetime(c: Column | str) -> Column:
     """Safe cast of ISO date-time text to ``timestamp_ntz``.
 

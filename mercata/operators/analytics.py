@@ -21,6 +21,7 @@ from mercata.functions import (
 from mercata.operators.cleaning import dedupe_exact, one_row_per_key
 from mercata.operators.models import KPI_METRICS, kpi_base
 from mercata.operators.quantiles import exact_quantiles
+from mercata.session import pinned
 
 # ---------------------------------------------------------------- KPI series
 
@@ -95,16 +96,6 @@ def distribution_base(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("paid_total") > 0).select(*DISTRIBUTION_COLUMNS)
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder.
-
-    Reports that pass over the same rows several times (a cut, then bounds,
-    then bins) read the stored rows instead of re-running the whole upstream
-    plan on every pass; the checkpoint also cuts the lineage.
-    """
-    return df.checkpoint(eager=True)
-
-
 def quantile_cut(values: DataFrame, column: str, q: float) -> DataFrame:
     """One-row frame ``cut``: the exact ``q`` quantile, linear interpolation.
 
@@ -191,34 +182,25 @@ def payment_box(base: DataFrame, q: float = 0.99) -> DataFrame:
 
     One global cut for all types, then per type quartiles (linear
     interpolation), whiskers at the last values inside 1.5 IQR, and the number
-    of values outside the whiskers. Quartiles come from the distributed exact
-    quantiles and are joined back to the values; no window or aggregate holds
-    a whole type in one task.
+    of values outside the whiskers. Orders are first counted per type and value,
+    and everything else reads those counts.
     """
-    rows = pinned(base.where(F.col("paid_total").isNotNull() & F.col("payment_type").isNotNull())
-                  .select("payment_type", F.col("paid_total").alias("v")))
-    cut = quantile_cut(rows, "v", q).select("cut").scalar()
-    kept = rows.where(F.col("v") < cut)
-    qs = exact_quantiles(kept, "v", [0.25, 0.5, 0.75], by=["payment_type"])
-    quart = (qs.groupBy("payment_type")
-             .agg(F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-                  F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
-                  F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
-             .join(kept.groupBy("payment_type").agg(F.count(F.lit(1)).alias("n")), "payment_type")
-             .select("payment_type", "n", "q1", "median", "q3"))
-    fenced = kept.join(quart, "payment_type").withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whisk = fenced.groupBy("payment_type").agg(
-        F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"))
-    outl = (fenced.join(whisk, "payment_type")
-            .groupBy("payment_type")
-            .agg(F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
-                 .alias("outliers")))
-    return (quart.join(whisk, "payment_type").join(outl, "payment_type")
-            .select("payment_type", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                    F.col("outliers").cast("long").alias("outliers"))
+    counts = pinned(base.where(F.col("paid_total").isNotNull() & F.col("payment_type").isNotNull())
+                    .groupBy("payment_type", F.col("paid_total").alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    cut = exact_quantiles(counts, "v", [q], weight="c").select("value").scalar()
+    kept = pinned(counts.where(F.col("v") < cut))
+    quartiles = exact_quantiles(kept, "v", [0.25, 0.5, 0.75], by=["payment_type"], weight="c")
+    # One row per payment type; once stored, its size is known and it is broadcast while small.
+    fences = pinned(quartiles.groupBy("payment_type")
+                    .agg(*[F.max(F.when(F.col("q") == at, F.col("value"))).alias(name)
+                           for name, at in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
+                    .withColumn("reach", (F.col("q3") - F.col("q1")) * 1.5))
+    inside = F.col("v").between(F.col("q1") - F.col("reach"), F.col("q3") + F.col("reach"))
+    return (kept.join(fences, "payment_type").groupBy("payment_type", "q1", "median", "q3")
+            .agg(F.sum("c").alias("n"), F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
+                 F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("outliers"))
+            .select("payment_type", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
             .orderBy("payment_type"))
 
 

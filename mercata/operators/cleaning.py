@@ -21,6 +21,11 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_with_copies(df: DataFrame, copies: str) -> DataFrame:
+    """:func:`dedupe_exact` with the number of equal rows in column ``copies``."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+
+
 _EDGE_WS = re.compile(r"^\s+|\s+$")
 
 

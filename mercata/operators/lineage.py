@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions import last_path_segment, list_size, non_empty, null_as, parse_event_time
 from mercata.operators.ordering import rank_within, with_position
+from mercata.session import pinned
 
 # Markers that place a dataset name in a layer, tried in this order; a name
 # with none of them is raw.
@@ -107,21 +108,22 @@ def audit(events: DataFrame) -> DataFrame:
 def summary(events: DataFrame) -> DataFrame:
     """One row of counts: events, complete, jobs, datasets, edges, OK, incomplete, intact.
 
-    Each count is a scalar subquery over its own aggregate; there is no join.
+    An event has as many edges as it has pairs of an input and an output, so
+    all counts but the datasets come from one aggregate over the events.
     """
-    e = edges(events)
-    a = audit(events)
-    row = events.agg(F.count(F.lit(1)).alias("events"))
-    out = row.select(
-        "events",
-        a.agg(F.count(F.lit(1))).scalar().alias("complete_events"),
-        jobs(events).agg(F.count(F.lit(1))).scalar().alias("jobs"),
-        nodes(e).agg(F.count(F.lit(1))).scalar().alias("datasets"),
-        e.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long")).scalar().alias("edges"),
-        a.agg(F.count_if(F.col("status") == "OK")).scalar().alias("ok_events"),
-        a.agg(F.count_if(F.col("status") == "INCOMPLETE")).scalar().alias("incomplete_events"),
-    )
-    return out.withColumn("intact", F.col("incomplete_events") == 0)
+    complete = F.col("eventType") == "COMPLETE"
+    ins, outs = list_size("inputs"), list_size("outputs")
+    ok = F.coalesce(complete & (ins > 0) & (outs > 0), F.lit(False))
+    datasets = accepted_events(events).select(F.explode(F.concat(names_of("inputs"), names_of("outputs"))).alias("name"))
+    counts = events.agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(complete).alias("complete_events"),
+        F.count_distinct(F.when(ok, null_as(F.col("job.name")))).alias("jobs"),
+        F.coalesce(F.sum(F.when(ok, ins * outs)), F.lit(0)).cast("long").alias("edges"),
+        F.count_if(ok).alias("ok_events"))
+    return counts.select(
+        "events", "complete_events", "jobs", datasets.distinct().agg(F.count(F.lit(1))).scalar().alias("datasets"),
+        "edges", "ok_events", (F.col("complete_events") - F.col("ok_events")).alias("incomplete_events"),
+        (F.col("complete_events") == F.col("ok_events")).alias("intact"))
 
 
 def metrics(events: DataFrame) -> DataFrame:
@@ -177,31 +179,26 @@ def recent_events(events: DataFrame) -> DataFrame:
             .select("position", "event_time", "event_type", "job_namespace", "job_name", "run_id"))
 
 
-def reachability(edge_df: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def reachability(edge_df: DataFrame) -> DataFrame:
     """Every (dataset, downstream) pair joined by a path, with the fewest hops.
 
-    Breadth-first expansion: each round joins the newest frontier to the
-    edges on its end node and keeps only pairs not reached before. Rounds stop
-    when nothing new appears, so the loop runs once per path length. Each
-    round's result is checkpointed to the shared checkpoint folder so the
-    plan does not grow with the number of rounds.
+    Breadth-first expansion: each round joins the newest pairs to the edges on
+    their end node and keeps those not reached before, until there are none.
+    Only new pairs are stored in a round; the result is the union of all
+    rounds.
     """
-    links = edge_df.select(F.col("source").alias("mid"), F.col("target").alias("downstream")).distinct()
-    reached = links.select(F.col("mid").alias("dataset"), "downstream", F.lit(1).cast("long").alias("hops"))
-    reached = reached.checkpoint()
-    frontier = reached
-    hops = 1
-    while hops < max_hops:
+    links = pinned(edge_df.select(F.col("source").alias("mid"), F.col("target").alias("downstream")).distinct())
+    newest = links.select(F.col("mid").alias("dataset"), "downstream", F.lit(1).cast("long").alias("hops"))
+    reached, hops = newest, 1
+    while True:
         hops += 1
-        step = (frontier.select("dataset", F.col("downstream").alias("mid"))
+        step = (newest.select("dataset", F.col("downstream").alias("mid"))
                 .join(links, "mid").select("dataset", "downstream").distinct())
-        new = (step.join(reached.select("dataset", "downstream"), ["dataset", "downstream"], "left_anti")
-               .withColumn("hops", F.lit(hops).cast("long"))).checkpoint()
-        if new.isEmpty():
-            break
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new
-    return reached
+        newest = pinned(step.join(reached, ["dataset", "downstream"], "left_anti")
+                        .withColumn("hops", F.lit(hops).cast("long")))
+        if newest.isEmpty():
+            return reached
+        reached = reached.unionByName(newest)
 
 
 def scan_summary(events: DataFrame) -> DataFrame:

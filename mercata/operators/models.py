@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from mercata.functions import (
     coerce_to_timestamp,
     exact_mean,
+    fold_lower,
+    fold_upper,
     from_cents,
     month_label,
     month_start,
@@ -55,8 +57,8 @@ def stage_customers(customers: DataFrame) -> DataFrame:
     """
     norm = (customers.where(F.col("customer_id").isNotNull())
             .select("customer_id", "customer_unique_id",
-                    F.lower(trim_space("customer_city")).alias("customer_city"),
-                    F.upper(trim_space("customer_state")).alias("customer_state")))
+                    fold_lower(trim_space("customer_city")).alias("customer_city"),
+                    fold_upper(trim_space("customer_state")).alias("customer_state")))
     rest = ["customer_unique_id", "customer_city", "customer_state"]
     picked = norm.groupBy("customer_id").agg(F.min(nulls_last_key(*rest)).alias("k"))
     return picked.select("customer_id", *[F.col("k")[f"v{i}"].alias(c) for i, c in enumerate(rest)])
@@ -91,11 +93,15 @@ def stage_payments(raw_payments: DataFrame) -> DataFrame:
 
 
 def item_rollup(staged_items: DataFrame) -> DataFrame:
-    """One row per order: item, product and seller counts, exact money sums."""
+    """One row per order: item, product and seller counts, exact money sums.
+
+    An order has few items, so its products and sellers are counted as small
+    sets, which needs one shuffle and no copies of the rows.
+    """
     return staged_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("seller_id").alias("seller_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("product_count"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("seller_count"),
         from_cents(F.coalesce(F.sum(to_cents("price")), F.lit(0))).alias("subtotal"),
         from_cents(F.coalesce(F.sum(to_cents("freight")), F.lit(0))).alias("freight_total"),
         from_cents(F.coalesce(F.sum(to_cents("line_total")), F.lit(0))).alias("items_total"),

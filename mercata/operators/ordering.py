@@ -1,9 +1,8 @@
 """Sequential positions over a total order without an unbounded single task.
 
-``row_number()`` over an unpartitioned window moves every row into one task,
-which is used only after a size check. Beyond it the rows are
-range-partitioned on the sort key and sorted within each partition; each
-row's position is its index inside its partition plus the number of rows in
+``row_number()`` over an unpartitioned window moves every row into one task.
+Here the rows are range-partitioned on the sort key and sorted within each
+partition; each row's position is its index inside its partition plus the number of rows in
 all earlier partitions. The per-partition counts form a
 table with one row per partition, a size fixed by the partition count, so it
 is broadcast safely.
@@ -14,25 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.session import pinned
+
 _PART = "__part"
 _LOCAL = "__local"
 
 
-# Most rows numbered inside a single task; beyond this the rows are
-# range-partitioned instead.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order``.
 
-    Rows equal in every sort column get adjacent positions in arbitrary order.
-    The rows are counted first: up to ``single_task_limit`` of them are
-    numbered by one ``row_number`` window; more are range-partitioned.
-    """
-    if partitions is None and df.count() <= single_task_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    Rows equal in every sort column get adjacent positions in arbitrary order.    """
     # Without an explicit count AQE may merge neighbouring range partitions,
     # which keeps them in order; the partition ids below are read afterwards.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
@@ -45,7 +36,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     # Range bounds come from sampling; two evaluations could draw different
     # bounds. A reliable checkpoint (in the shared checkpoint folder) fixes
     # each row's partition and index once, so sizes and positions agree.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = pinned(tagged)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PART,

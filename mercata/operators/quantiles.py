@@ -2,13 +2,11 @@
 
 ``F.percentile`` merges a map of every distinct value into a single task per
 group. Here the values are first counted per distinct value (a partial
-aggregate). When those (group, value, count) rows are few (checked at run
-time), a window ranks them; otherwise they are range-partitioned on
-(group, value) and each row learns how many values precede it: a running
-count inside its partition plus the total of all earlier partitions (one row
-per partition, broadcast). The quantile then needs only the rows that hold
-ranks floor(h) and ceil(h), with h = q (n - 1), as in the usual linear
-interpolation between closest ranks.
+aggregate) and range-partitioned on (group, value). Each row learns how many
+values precede it: a running count inside its partition plus the total of all
+earlier partitions (one row per partition, broadcast). The quantile then needs
+only the rows that hold ranks floor(h) and ceil(h), with h = q (n - 1), as in
+the usual linear interpolation between closest ranks.
 """
 
 from __future__ import annotations
@@ -16,41 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__part"
-
+from mercata.session import pinned
 
-# Most (group, value) count rows ranked inside a single task; beyond this the
-# counts are range-partitioned instead.
-SINGLE_TASK_LIMIT = 1_000_000
+_PART = "__part"
 
 
 def exact_quantiles(df: DataFrame, value: str, probabilities: list[float], by: list[str] | None = None,
-                    partitions: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Quantiles of non-null ``value`` per group ``by``: columns (*by, q, value).
 
-    The distinct (group, value) counts are measured first: when there are at
-    most ``single_task_limit`` of them they are ranked with a window (one task
-    per group holds at most that many rows); otherwise they are
-    range-partitioned across tasks. Groups without values have no rows.
+    With ``weight`` a row stands for that many equal values. Groups without
+    values have no rows.
     """
     keys = list(by or [])
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, F.col(value).cast("double").alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("c")))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("v").asc()]
-    if partitions is None and counts.count() <= single_task_limit:
-        ranked = _ranked_in_one_task(counts, keys)
-    else:
-        ranked = _ranked_across_tasks(counts, keys, order, partitions)
-    return _pick(ranked, keys, probabilities)
-
-
-def _ranked_in_one_task(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows before each (group, value) and the group size, by window."""
-    before = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    group = Window.partitionBy(*keys)
-    return (counts.withColumn("lo_rank", F.coalesce(F.sum("c").over(before), F.lit(0)))
-            .withColumn("n", F.sum("c").over(group)))
+    return _pick(_ranked_across_tasks(counts, keys, order, partitions), keys, probabilities)
 
 
 def _ranked_across_tasks(counts: DataFrame, keys: list[str], order: list, partitions: int | None) -> DataFrame:
@@ -58,7 +39,7 @@ def _ranked_across_tasks(counts: DataFrame, keys: list[str], order: list, partit
     # Range bounds are sampled; the checkpoint pins each row to one partition so
     # the per-partition totals and the running counts come from the same split.
     ranged = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
-    tagged = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    tagged = pinned(ranged.withColumn(_PART, F.spark_partition_id()))
     inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sizes = tagged.groupBy(_PART).agg(F.sum("c").alias("__n"))
     offsets = sizes.select(_PART, F.coalesce(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata.operators import models as M
-from mercata.operators.cleaning import coerce_timestamps, dedupe_exact, normalize_headers
+from mercata.operators.cleaning import coerce_timestamps, distinct_with_copies, normalize_headers
 from mercata.operators.quality import RESULT_SCHEMA, RULE_SUITES, evaluate_rules
 from mercata.sources.csv import read_csv
 from mercata.sources.events import EventLog
@@ -127,12 +127,10 @@ class LayeredRefresh:
         for attempt in range(self.ingest_retries + 1):
             try:
                 src = normalize_headers(self.read_source(entry))
-                # Rows read come from their own count: an observation before
-                # the de-duplication shuffle would sit in a map stage, whose
-                # re-run after a lost executor could count rows twice. The
-                # written count is observed in the final stage of the write.
-                read = src.count()
-                kept = self.wh.replace(out, coerce_timestamps(dedupe_exact(src), self.time_formats))
+                # Both counts are observed in the final stage of the write, so
+                # a repeated map stage cannot count rows twice.
+                distinct = distinct_with_copies(src, "_copies")
+                kept, read = self.wh.replace_counted(out, coerce_timestamps(distinct, self.time_formats), "_copies")
                 status = IngestStatus(entry.table, "loaded", kept, len(src.columns), read - kept)
                 self.result.written[out] = kept
                 self.events.emit(job, "COMPLETE", run, [self.source_ds(entry)], [self.ds(out)],
@@ -157,7 +155,7 @@ class LayeredRefresh:
     def validate_one(self, table: str) -> None:
         """Check ``raw_<t>`` against its suite and publish an unfiltered copy."""
         job, src, out = f"validate_{table}", f"raw_{table}", f"validated_{table}"
-        if not self.wh.exists(src):
+        if src not in self.result.written:
             return
         run = self.events.new_run()
         self.events.emit(job, "START", run, [self.ds(src)], [self.ds(out)])
@@ -195,9 +193,12 @@ class LayeredRefresh:
     # ------------------------------------------------------------ models
 
     def model(self, name: str, inputs: list[str], build) -> None:
-        """Run one model: read its inputs, write ``name``; skip if an input is missing."""
-        present = [self.wh.exists(i) for i in inputs]
-        if not all(present):
+        """Run one model: read its inputs, write ``name``; skip if this run wrote no such input.
+
+        Tables of an earlier run are never read, so nothing new is built from
+        old rows when a source is missing.
+        """
+        if not all(i in self.result.written for i in inputs):
             return
         run = self.events.new_run()
         self.events.emit(name, "START", run, [self.ds(i) for i in inputs], [self.ds(name)])
@@ -212,9 +213,9 @@ class LayeredRefresh:
                          metrics={"rowCount": rows, "status": "built"})
 
     def pick(self, table: str) -> str:
-        """``validated_<t>`` when it exists, else ``raw_<t>``."""
+        """``validated_<t>`` when this run published it, else ``raw_<t>``."""
         validated = f"validated_{table}"
-        return validated if self.wh.exists(validated) else f"raw_{table}"
+        return validated if validated in self.result.written else f"raw_{table}"
 
     def models(self) -> None:
         staging = [("stg_orders", [self.pick("orders")], M.stage_orders),

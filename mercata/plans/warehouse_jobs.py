@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercata.functions import last_path_segment, parse_event_time
 from mercata.operators import models as M
 from mercata.operators import quality as Q
+from mercata.plans import commerce
 from mercata.plans.commerce import EXPORT_PERIOD, build_mart
 from mercata.plans.refresh import (
     RESULTS_FILE,
@@ -73,6 +74,42 @@ def lineage_emit(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("run.facets.dataQualityMetrics.rowCount").try_cast("long").alias("row_count"))
 
 
+def _write_and_read(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse(spark, new_run_folder(spark, name))
+    warehouse.replace(name, rows)
+    return warehouse.read(name)
+
+
+def write_staged_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``stg_orders`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "stg_orders", commerce.stage_orders(spark, folder))
+
+
+def write_staged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``stg_customers`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "stg_customers", commerce.stage_customers(spark, folder))
+
+
+def write_staged_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``stg_order_items`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "stg_order_items", commerce.stage_items(spark, folder))
+
+
+def write_staged_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``stg_order_payments`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "stg_order_payments", commerce.stage_payments(spark, folder))
+
+
+def write_order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``fact_orders`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "fact_orders", commerce.fact_orders(spark, folder))
+
+
+def write_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``mart_monthly_kpis`` into a new warehouse and return its rows in month order."""
+    return _write_and_read(spark, "mart_monthly_kpis", commerce.monthly_kpis(spark, folder)).orderBy("month")
+
+
 def _validated(spark: SparkSession, folder: str) -> LayeredRefresh:
     refresh = LayeredRefresh(spark, folder, new_run_folder(spark, "validation"))
     refresh.ingest()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +56,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Root of the shared folder (the checkpoint folder's parent setting)."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

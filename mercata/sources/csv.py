@@ -8,6 +8,8 @@ Id columns always stay text so leading zeros and hex ids survive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,12 @@ NULL_TOKENS = ["", "NA", "NULL", "NaN"]
 
 _LONG = r"^[+-]?\d{1,18}$"
 _DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Whole numbers that a double would round; a column with one outside the long range stays text.
+_TOO_LONG = r"^[+-]?\d{16,}$"
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True,
+                  null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Every column as text, header from the first row, null tokens as null.
 
     ``multiline`` parses quoted newlines; such files cannot be split across
@@ -29,7 +34,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     """
     df = (spark.read.option("header", "true").option("multiLine", str(multiline).lower())
           .option("escape", '"').option("inferSchema", "false").csv(path))
-    return df.select(*[F.when(F.col(f"`{c}`").isin(NULL_TOKENS), None)
+    return df.select(*[F.when(F.col(f"`{c}`").isin(list(null_tokens)), None)
                        .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
@@ -47,7 +52,7 @@ def infer_types(df: DataFrame) -> dict[str, T.DataType]:
     for c in df.columns:
         col = F.col(f"`{c}`")
         checks.append(F.count_if(col.isNotNull() & ~col.rlike(_LONG)).alias(f"{c}__notlong"))
-        checks.append(F.count_if(col.isNotNull() & ~col.rlike(_DOUBLE)).alias(f"{c}__notdouble"))
+        checks.append(F.count_if(~col.rlike(_DOUBLE) | col.rlike(_TOO_LONG)).alias(f"{c}__notdouble"))
         checks.append(F.count(col).alias(f"{c}__n"))
     row = df.agg(*checks).first()
     types: dict[str, T.DataType] = {}
@@ -68,9 +73,12 @@ def apply_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = True) -> DataFrame:
-    """Read a CSV export; types from ``schema`` when given, else inferred."""
-    text = read_csv_text(spark, path, multiline)
+             multiline: bool = True, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Read a CSV export; types from ``schema`` when given, else inferred.
+
+    Fields equal to one of ``null_tokens`` are null.
+    """
+    text = read_csv_text(spark, path, multiline, null_tokens)
     if schema is not None:
         return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
     return apply_types(text, infer_types(text))

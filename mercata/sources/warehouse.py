@@ -21,6 +21,12 @@ def layer_of_table(name: str) -> str | None:
     return None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
 class Warehouse:
     """Parquet tables ``<root>/<name>`` with replace-on-write semantics."""
 
@@ -32,10 +38,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")))
+        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -53,6 +56,16 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(name))
         return int(obs.get["rows"])
 
+    def replace_counted(self, name: str, df: DataFrame, copies: str) -> tuple[int, int]:
+        """Like :meth:`replace`, for rows that stand for ``copies`` source rows each.
+
+        Leaves out that column; returns rows written and source rows.
+        """
+        obs = Observation(f"write_{name}")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(copies), F.lit(0)).alias("read"))
+        counted.drop(copies).write.mode("overwrite").parquet(self.path(name))
+        return int(obs.get["rows"]), int(obs.get["read"])
+
     def tables(self) -> list[str]:
         """Names of the complete tables under the root, sorted."""
         jvm = self.spark._jvm
