@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.text_arrays import Texts, sums_between, span_hashes, texts_of
+from mercata.llm.text_arrays import Texts, span_hashes, texts_of
 from mercata.sources.tables import read_table
 
 PHRASES = [
