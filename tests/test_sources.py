@@ -123,3 +123,14 @@ def test_extra_time_formats_are_opt_in(spark):
     assert default[0] is None and default[1].isoformat() == "2022-12-31T10:00:00" and default[2] is None
     extra = [r[0] for r in coerce_timestamps(df, formats=["dd/MM/yyyy HH:mm"]).collect()]
     assert [v.isoformat() if v else None for v in extra] == ["2022-12-31T10:00:00", "2022-12-31T10:00:00", None]
+
+
+def test_long_whole_numbers_keep_every_digit(spark, tmp_path):
+    """Made-up codes of 19 digits that a double could not tell apart."""
+    from mercata.sources.csv import read_csv
+
+    path = tmp_path / "codes.csv"
+    path.write_text("code,amount,size\n1234567890123456781,1.5,123456789012345678\n1234567890123456782,-,7\n")
+    df = read_csv(spark, str(path), null_tokens=["-"])
+    assert [tuple(r) for r in df.orderBy("code").collect()] == [
+        ("1234567890123456781", 1.5, 123456789012345678), ("1234567890123456782", None, 7)]

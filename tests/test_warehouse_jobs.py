@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import diff_rows
 from pyspark.sql import functions as F
@@ -128,3 +130,18 @@ def test_table_profile_counts_tables_and_columns(spark, refresh):
     assert (rows["stg_orders"]["columns"], rows["stg_customers"]["columns"], rows["stg_order_items"]["columns"],
             rows["stg_order_payments"]["columns"], rows["fact_orders"]["columns"],
             rows["mart_monthly_kpis"]["columns"]) == (8, 4, 7, 5, 21, 13)
+
+
+def test_rerun_without_a_source_builds_nothing_from_old_tables(spark, tiny, tmp_path):
+    """Orders are missing in the second run, so nothing that needs them is built again."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in os.listdir(tiny):
+        os.symlink(os.path.join(tiny, name), landing / name)
+    root = str(tmp_path / "warehouse")
+    LayeredRefresh(spark, str(landing), root).run()
+    os.unlink(landing / "shop_orders.parquet")
+    second = LayeredRefresh(spark, str(landing), root)
+    result = second.run()
+    assert not {"raw_orders", "validated_orders", "stg_orders", "fact_orders", "mart_monthly_kpis"} & set(result.written)
+    assert {"stg_customers", "stg_order_items", "validated_products"} <= set(result.written)
