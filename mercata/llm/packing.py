@@ -50,7 +50,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
         tokens = WordTokens.shared(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
-        for batch in batches:
+        # Few documents at a time, so their ids are never held for a whole batch.
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, content in enumerate(batch.column(1)):
                 packed = tokens.encode(content.as_py()) + end
