@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from mercata.functions import (
     exact_mean,
+    fold_upper,
     from_cents,
     month_name_pt,
     month_start,
     round_half_even,
     to_cents,
+    trim_space,
 )
 from mercata.operators.cleaning import dedupe_exact, one_row_per_key
 from mercata.operators.models import KPI_METRICS, kpi_base
@@ -266,20 +268,66 @@ def category_monthly_sales(staged_items: DataFrame, staged_orders: DataFrame, pr
                  from_cents(F.coalesce(F.sum(to_cents("price")), F.lit(0))).alias("sales")))
 
 
+def buyers(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Account, person and month of every delivered order."""
+    return (kpi_base(fact).select("customer_id", "month")
+            .join(staged_customers.select("customer_id", F.col("customer_unique_id").alias("person")),
+                  "customer_id", "left"))
+
+
+def buying_months(base: DataFrame) -> DataFrame:
+    """Distinct (person, month) pairs of :func:`buyers` with the person's first month."""
+    pairs = base.where(F.col("person").isNotNull()).select("person", "month").distinct()
+    return pairs.join(pairs.groupBy("person").agg(F.min("month").alias("first_month")), "person")
+
+
+def customer_cohorts(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Persons by month of first purchase, and how many buy again in each later month.
+
+    One row per (cohort_month, months_since) with a buyer. The cohort's size is
+    its count at 0 months, found within the few rows of the finished cohort.
+    """
+    since = F.round(F.months_between("month", "first_month")).cast("long")
+    counts = (buying_months(buyers(fact, staged_customers))
+              .groupBy(F.col("first_month").alias("cohort_month"), since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("persons")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("persons"))).over(Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention_pct", exact_mean(F.col("persons") * 100, F.col("cohort_size"), 2)))
+
+
+def seller_states(sellers: DataFrame) -> DataFrame:
+    """Seller ids with their state in trimmed upper case."""
+    return sellers.select("seller_id", fold_upper(trim_space("seller_state")).alias("seller_state"))
+
+
+def seller_delivery_performance(staged_items: DataFrame, staged_orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state: delivered orders, on-time rate and mean delivery days.
+
+    An order counts once in every state that sold one of its items. Sellers
+    missing from ``sellers`` have a null state, which forms its own row.
+    """
+    sold_from = (staged_items.select("order_id", "seller_id").distinct()
+                 .join(seller_states(sellers), "seller_id", "left")
+                 .select("order_id", "seller_state").distinct())
+    delivered = (staged_orders.where((F.col("order_status") == "delivered") & F.col("purchased_at").isNotNull())
+                 .select("order_id", "delivery_days", (F.col("delivered_at") <= F.col("estimated_at")).alias("on_time")))
+    return (sold_from.join(delivered, "order_id").groupBy("seller_state")
+            .agg(F.count_distinct("order_id").alias("order_count"),
+                 exact_mean(F.count_if("on_time") * 100, F.count("on_time"), 2).alias("on_time_pct"),
+                 exact_mean(F.sum("delivery_days"), F.count("delivery_days"), 1).alias("avg_delivery_days")))
+
+
 def repeat_customers(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Per month: buying accounts, buying persons, and persons seen earlier.
 
     A person's first month is one row per person, joined back to the
     distinct (person, month) pairs; both sides are keyed by person.
     """
-    base = (kpi_base(fact).select("customer_id", "month")
-            .join(staged_customers.select("customer_id", F.col("customer_unique_id").alias("person")),
-                  "customer_id", "left"))
+    base = buyers(fact, staged_customers)
     counts = base.groupBy("month").agg(F.count_distinct("customer_id").alias("accounts"),
                                        F.count_distinct("person").alias("persons"))
-    pairs = base.where(F.col("person").isNotNull()).select("person", "month").distinct()
-    first = pairs.groupBy("person").agg(F.min("month").alias("first_month"))
-    returning = (pairs.join(first, "person")
+    returning = (buying_months(base)
                  .groupBy("month").agg(F.count_if(F.col("month") > F.col("first_month")).alias("returning_persons")))
     return (counts.join(returning, "month", "left")
             .select("month", "accounts", "persons",

@@ -201,6 +201,38 @@ def reachability(edge_df: DataFrame) -> DataFrame:
         reached = reached.unionByName(newest)
 
 
+def freshness(events: DataFrame) -> DataFrame:
+    """Per dataset: when it was last written, its newest upstream dataset, and whether it is stale.
+
+    A dataset is stale when something upstream of it, however many steps away,
+    was written later. Upstream datasets that were never written, or at an
+    unknown time, are ignored. Equal times go to the smaller name.
+    """
+    written = (accepted_events(events)
+               .select(F.explode(names_of("outputs")).alias("dataset"), event_time(events).alias("at"))
+               .groupBy("dataset").agg(F.max("at").alias("last_written_at")))
+    links = edges(events)
+    upstream = (reachability(links).where(F.col("dataset") != F.col("downstream"))
+                .join(written.where(F.col("last_written_at").isNotNull()), "dataset"))
+    newest_first = F.struct(-F.unix_micros("last_written_at"), "dataset")
+    newest = (upstream.groupBy(F.col("downstream").alias("dataset"))
+              .agg(F.min_by(F.struct("dataset", "last_written_at"), newest_first).alias("up")))
+    return (nodes(links).select("dataset").join(written, "dataset", "left").join(newest, "dataset", "left")
+            .select("dataset", "last_written_at", F.col("up.dataset").alias("newest_upstream"),
+                    F.col("up.last_written_at").alias("newest_upstream_at"),
+                    (F.col("up.last_written_at") > F.col("last_written_at")).alias("stale")))
+
+
+def all_metrics(events: DataFrame) -> DataFrame:
+    """One row per event and metric, for events read with ``OPEN_EVENT_SCHEMA``.
+
+    Entries whose name begins with ``_`` describe the facet and are left out.
+    """
+    return (events.select(F.col("job.name").alias("job_name"),
+                          F.explode("run.facets.dataQualityMetrics").alias("metric", "value"))
+            .where(~F.col("metric").startswith("_")))
+
+
 def scan_summary(events: DataFrame) -> DataFrame:
     """Flat view of scanned events: type, raw time text, run, job, list sizes, row count."""
     return events.select(

@@ -49,17 +49,18 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
         F.datediff(F.col("delivered_at").cast("date"), F.col("purchased_at").cast("date")).cast("long"))
 
 
-def stage_customers(customers: DataFrame) -> DataFrame:
+def stage_customers(customers: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer id with trimmed, case-normalised city and state.
 
     The survivor of a repeated id is the smallest (unique id, city, state)
-    after normalisation, nulls last; picked by a partial aggregate.
+    after normalisation, nulls last; picked by a partial aggregate. Columns
+    named in ``also`` are carried along, the smallest value of equal survivors.
     """
     norm = (customers.where(F.col("customer_id").isNotNull())
             .select("customer_id", "customer_unique_id",
                     fold_lower(trim_space("customer_city")).alias("customer_city"),
-                    fold_upper(trim_space("customer_state")).alias("customer_state")))
-    rest = ["customer_unique_id", "customer_city", "customer_state"]
+                    fold_upper(trim_space("customer_state")).alias("customer_state"), *also))
+    rest = ["customer_unique_id", "customer_city", "customer_state", *also]
     picked = norm.groupBy("customer_id").agg(F.min(nulls_last_key(*rest)).alias("k"))
     return picked.select("customer_id", *[F.col("k")[f"v{i}"].alias(c) for i, c in enumerate(rest)])
 

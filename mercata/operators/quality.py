@@ -136,6 +136,27 @@ def _unique(df: DataFrame, rule: Rule, index: int) -> DataFrame:
     return _finish(rows, {index: rule.mostly})
 
 
+def with_broken_rules(df: DataFrame, rules: list[Rule], name: str = "broken_rules") -> DataFrame:
+    """Add to each row the list of rules it breaks, as sorted texts "column kind".
+
+    A row breaks a rule that counts it as unexpected, whatever the rule's
+    tolerance. ``df`` is read once more for each uniqueness rule. Values that
+    occur twice or more are found by a partial aggregate and joined back.
+    """
+    marked, texts = df, []
+    for i, rule in enumerate(sorted(rules, key=lambda r: f"{r.column} {r.kind}")):
+        if rule.kind == "unique":
+            flag = f"__repeated_{i}"
+            repeated = (df.where(F.col(rule.column).isNotNull()).groupBy(rule.column)
+                        .agg((F.count(F.lit(1)) > 1).alias(flag)).where(flag))
+            marked = marked.join(repeated, rule.column, "left")
+            broken = F.col(flag)
+        else:
+            broken = _unexpected(rule, F.col(rule.column))
+        texts.append(F.when(broken, f"{rule.column} {rule.kind}"))
+    return marked.select(*df.columns, F.array_compact(F.array(*texts)).alias(name))
+
+
 def not_null_rules(df: DataFrame, table: str, mostly: float) -> list[Rule]:
     """A not-null rule with the same tolerance for every column of ``df``."""
     return [Rule(table, c, "not_null", mostly=mostly) for c in df.columns]

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.operators import analytics as A
+from mercata.operators import geography as G
 from mercata.operators import models as M
 from mercata.operators.cleaning import coerce_timestamps, dedupe_exact, one_row_per_key
-from mercata.operators.quality import required_columns as check_required_columns
 from mercata.sources.tables import read_table
 
 
@@ -232,11 +232,31 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     return A.table_preview(build_fact(spark, folder))
 
 
-def required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the KPI mart carries its three required columns."""
-    return check_required_columns(build_mart(spark, folder), ["on_time_pct", "month_label", "avg_delivery_days"])
-
-
 def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores by the delivery outcome of the reviewed order."""
     return A.review_scores_by_delivery(read_table(spark, folder, "order_reviews"), build_fact(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons by month of first purchase and their return in later months."""
+    s = staged(spark, folder)
+    return A.customer_cohorts(M.fact_orders(s.orders, s.customers, s.items, s.payments), s.customers)
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time rate and mean delivery days per seller state."""
+    s = staged(spark, folder)
+    return A.seller_delivery_performance(s.items, s.orders, read_table(spark, folder, "sellers"))
+
+
+def geolocation_points(spark: SparkSession, folder: str) -> DataFrame:
+    """One representative point per zip prefix."""
+    return G.geolocation_points(read_table(spark, folder, "geolocation"))
+
+
+def shipping_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, distance and freight between seller and customer states."""
+    s = staged(spark, folder)
+    customers = M.stage_customers(read_table(spark, folder, "shop_customers"), also=("customer_zip_code_prefix",))
+    return G.shipping_routes(s.items, s.orders, customers, read_table(spark, folder, "sellers"),
+                             geolocation_points(spark, folder))

@@ -325,3 +325,58 @@ SELECT delivery_status, count(*) AS reviews,
        {_ratio('count_if(score <= 2) * 10000', 'count(*)')} / 100.0 AS low_score_pct,
        {_ratio('count_if(score = 5) * 10000', 'count(*)')} / 100.0 AS top_score_pct
 FROM scored GROUP BY delivery_status"""
+
+CUSTOMER_COHORTS_SQL = STAGED_CTES + """,
+b AS (
+  SELECT DISTINCT c.customer_unique_id AS person, k.month
+  FROM kpi_base k JOIN stg_customers c USING (customer_id) WHERE c.customer_unique_id IS NOT NULL
+),
+f AS (SELECT person, month, min(month) OVER (PARTITION BY person) AS cohort_month FROM b),
+sizes AS (SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS persons, cohort_size,
+       (2 * 10000 * count(*) + cohort_size) // (2 * cohort_size) / 100.0 AS retention_pct
+FROM f JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""
+
+SELLER_STATE_DELIVERY_SQL = STAGED_CTES + f""",
+sold AS (
+  SELECT DISTINCT i.order_id, upper(regexp_replace(s.seller_state, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS seller_state
+  FROM stg_items i LEFT JOIN sellers s USING (seller_id)
+)
+SELECT seller_state, count(DISTINCT order_id) AS order_count,
+       {_ratio("100 * 100 * count_if(delivered_at <= estimated_at)", "count(delivered_at <= estimated_at)")} / 100.0
+         AS on_time_pct,
+       {_ratio("10 * sum(delivery_days)", "count(delivery_days)")} / 10.0 AS avg_delivery_days
+FROM sold JOIN stg_orders USING (order_id)
+WHERE order_status = 'delivered' AND purchased_at IS NOT NULL GROUP BY seller_state"""
+
+ZIP_POINTS_SQL = """
+  SELECT geolocation_zip_code_prefix AS zip_prefix, median(geolocation_lat) AS lat, median(geolocation_lng) AS lng,
+         count(*) AS points
+  FROM (SELECT DISTINCT * FROM geolocation)
+  WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -32
+  GROUP BY geolocation_zip_code_prefix"""
+
+SHIPPING_ROUTES_SQL = STAGED_CTES + f""",
+points AS ({ZIP_POINTS_SQL}),
+buyers AS (
+  SELECT c.customer_id, c.customer_state, min(r.customer_zip_code_prefix) AS zip
+  FROM stg_customers c JOIN shop_customers r ON r.customer_id = c.customer_id
+   AND r.customer_unique_id IS NOT DISTINCT FROM c.customer_unique_id
+   AND lower(regexp_replace(r.customer_city, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) IS NOT DISTINCT FROM c.customer_city
+   AND upper(regexp_replace(r.customer_state, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) IS NOT DISTINCT FROM c.customer_state
+  GROUP BY ALL
+),
+shipments AS (
+  SELECT upper(regexp_replace(s.seller_state, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS seller_state, b.customer_state,
+         i.freight, pow(sin(radians(p.lat - q.lat) / 2), 2)
+                    + cos(radians(p.lat)) * cos(radians(q.lat)) * pow(sin(radians(p.lng - q.lng) / 2), 2) AS chord
+  FROM stg_items i
+  JOIN (SELECT DISTINCT order_id, customer_id FROM stg_orders WHERE customer_id IS NOT NULL) o USING (order_id)
+  LEFT JOIN buyers b ON b.customer_id = o.customer_id
+  LEFT JOIN sellers s ON s.seller_id = i.seller_id
+  LEFT JOIN points p ON p.zip_prefix = s.seller_zip_code_prefix
+  LEFT JOIN points q ON q.zip_prefix = b.zip
+)
+SELECT seller_state, customer_state, count(*) AS items, count(chord) AS located_items,
+       avg(2 * 6371 * atan2(sqrt(chord), sqrt(1 - chord))) AS avg_distance_km, avg(freight) AS avg_freight
+FROM shipments GROUP BY ALL"""

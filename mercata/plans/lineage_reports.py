@@ -66,3 +66,8 @@ def recent_events(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Every dataset each job read or wrote, with event counts."""
     return L.job_datasets(events(spark, folder))
+
+
+def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Last write of each dataset, its newest upstream dataset, and whether it is stale."""
+    return L.freshness(events(spark, folder))

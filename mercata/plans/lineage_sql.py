@@ -124,3 +124,17 @@ walk(dataset, downstream, hops) AS (
   WHERE w.hops < (SELECT count(*) FROM nodes)
 )
 SELECT dataset, downstream, CAST(min(hops) AS BIGINT) AS hops FROM walk GROUP BY dataset, downstream"""
+
+STALE_DATASETS_SQL = DOWNSTREAM_HOPS_SQL.rsplit("\nSELECT", 1)[0] + f""",
+written AS (
+  SELECT coalesce(o.name, '?') AS dataset, max({_EVENT_TIME}) AS at
+  FROM accepted a, unnest(a.outputs) AS t(o) GROUP BY 1
+),
+newest AS (
+  SELECT DISTINCT ON (w.downstream) w.downstream AS dataset, w.dataset AS newest_upstream, u.at AS newest_upstream_at
+  FROM walk w JOIN written u ON u.dataset = w.dataset
+  WHERE w.dataset <> w.downstream AND u.at IS NOT NULL
+  ORDER BY w.downstream, u.at DESC, w.dataset
+)
+SELECT dataset, w.at AS last_written_at, newest_upstream, newest_upstream_at, newest_upstream_at > w.at AS stale
+FROM nodes LEFT JOIN written w USING (dataset) LEFT JOIN newest USING (dataset)"""

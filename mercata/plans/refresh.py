@@ -13,6 +13,7 @@ are skipped; a failing model ends the run with a FAIL for the whole flow.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from mercata.operators import models as M
 from mercata.operators.cleaning import coerce_timestamps, distinct_with_copies, normalize_headers
 from mercata.operators.quality import RESULT_SCHEMA, RULE_SUITES, evaluate_rules
-from mercata.sources.csv import read_csv
+from mercata.sources.csv import NULL_TOKENS, read_csv
 from mercata.sources.events import EventLog
 from mercata.sources.tables import SourceEntry, marketplace_manifest, table_path
 from mercata.sources.warehouse import Warehouse, layer_of_table
@@ -81,7 +82,8 @@ class LayeredRefresh:
     def __init__(self, spark: SparkSession, source_folder: str, root: str,
                  manifest: list[SourceEntry] | None = None, namespace: str = "mercata",
                  ingest_retries: int = 2, retry_wait_seconds: float = 0.0, processed_at=None,
-                 parallel_jobs: int = 4, time_formats: list[str] | None = None):
+                 parallel_jobs: int = 4, time_formats: list[str] | None = None,
+                 null_tokens: Sequence[str] = NULL_TOKENS):
         self.spark = spark
         self.source_folder = source_folder.rstrip("/")
         self.wh = Warehouse(spark, root)
@@ -93,6 +95,7 @@ class LayeredRefresh:
         self.processed_at = processed_at
         self.parallel_jobs = max(1, parallel_jobs)
         self.time_formats = time_formats
+        self.null_tokens = null_tokens
         self.result = RefreshResult()
 
     def _each(self, fn, items):
@@ -115,7 +118,7 @@ class LayeredRefresh:
     def read_source(self, entry: SourceEntry) -> DataFrame:
         path = table_path(self.source_folder, entry.source, entry.fmt)
         if entry.fmt == "csv":
-            return read_csv(self.spark, path)
+            return read_csv(self.spark, path, null_tokens=self.null_tokens)
         return self.spark.read.format(entry.fmt).load(path)
 
     def ingest_one(self, entry: SourceEntry) -> IngestStatus:

@@ -7,12 +7,15 @@ a machine-local path on a cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions import last_path_segment, parse_event_time
 from mercata.operators import models as M
 from mercata.operators import quality as Q
+from mercata.operators.lineage import all_metrics
 from mercata.plans import commerce
 from mercata.plans.commerce import EXPORT_PERIOD, build_mart
 from mercata.plans.refresh import (
@@ -23,8 +26,10 @@ from mercata.plans.refresh import (
     table_profile as profile_tables,
     write_quality_results,
 )
-from mercata.session import new_run_folder
+from mercata.session import new_run_folder, pinned
 from mercata.sources.csv import read_csv, write_single_csv
+from mercata.sources.events import OPEN_EVENT_SCHEMA, EventLog
+from mercata.sources.tables import marketplace_manifest, read_table
 from mercata.sources.warehouse import Warehouse
 
 
@@ -110,6 +115,55 @@ def write_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, "mart_monthly_kpis", commerce.monthly_kpis(spark, folder)).orderBy("month")
 
 
+def required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored KPI mart carries the three columns that its readers need."""
+    return Q.required_columns(write_monthly_kpis(spark, folder), ["on_time_pct", "month_label", "avg_delivery_days"])
+
+
+def quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the raw tables that have rules into ``quarantine_<t>`` and ``clean_<t>``.
+
+    Returns the quarantined rows: table_name, row_id and the rules they break.
+    """
+    warehouse = Warehouse(spark, new_run_folder(spark, "quarantine"))
+    parts = []
+    for entry in marketplace_manifest():
+        rules = Q.RULE_SUITES.get(entry.table)
+        if not rules:
+            continue
+        warehouse.replace(f"raw_{entry.table}", commerce.raw(spark, folder, entry.source))
+        marked = pinned(Q.with_broken_rules(warehouse.read(f"raw_{entry.table}"), rules))
+        broken = F.size("broken_rules") > 0
+        warehouse.replace(f"quarantine_{entry.table}", marked.where(broken))
+        warehouse.replace(f"clean_{entry.table}", marked.where(~broken).drop("broken_rules"))
+        row_id = "product_id" if entry.table == "products" else "order_id"
+        parts.append(warehouse.read(f"quarantine_{entry.table}")
+                     .select(F.lit(entry.table).alias("table_name"), F.col(row_id).alias("row_id"), "broken_rules"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def profile_sources(spark: SparkSession, folder: str, log: EventLog) -> None:
+    """Append a run event per source table to ``log`` with its rows and nulls per column."""
+    for entry in marketplace_manifest():
+        job, run = f"profile_{entry.table}", log.new_run()
+        lists = [entry.dataset(log.namespace)], [f"warehouse://{log.namespace}/raw_{entry.table}"]
+        log.emit(job, "START", run, *lists)
+        log.flush()
+        table = read_table(spark, folder, entry.source)
+        counts = table.agg(F.count(F.lit(1)).alias("rowCount"), *[
+            F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in table.columns]).first().asDict()
+        nulls = any(n for name, n in counts.items() if name != "rowCount")
+        log.emit(job, "COMPLETE", run, *lists, metrics={**counts, "hasNulls": nulls})
+        log.flush()
+
+
+def lineage_custom_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metric of the source profiles, read back from the event log."""
+    log = EventLog(spark, f"{new_run_folder(spark, 'profiles')}/events")
+    profile_sources(spark, folder, log)
+    return all_metrics(log.read(OPEN_EVENT_SCHEMA))
+
+
 def _validated(spark: SparkSession, folder: str) -> LayeredRefresh:
     refresh = LayeredRefresh(spark, folder, new_run_folder(spark, "validation"))
     refresh.ingest()

@@ -19,8 +19,13 @@ from mercata.operators.cleaning import normalize_header
 # Field texts that mean "no value" in the source exports.
 NULL_TOKENS = ["", "NA", "NULL", "NaN"]
 
+# Field texts that spreadsheets and data-frame libraries write for "no value".
+COMMON_NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                      "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 _LONG = r"^[+-]?\d{1,18}$"
 _DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_BOOLEAN = r"^(true|false|TRUE|FALSE|True|False)$"
 # Whole numbers that a double would round; a column with one outside the long range stays text.
 _TOO_LONG = r"^[+-]?\d{16,}$"
 
@@ -44,7 +49,7 @@ def is_id_column(name: str) -> bool:
 
 
 def infer_types(df: DataFrame) -> dict[str, T.DataType]:
-    """Narrowest of long, double and string that holds every non-null value.
+    """Narrowest of boolean, long, double and string that holds every non-null value.
 
     One aggregate over all columns; id columns are text whatever they hold.
     """
@@ -53,12 +58,15 @@ def infer_types(df: DataFrame) -> dict[str, T.DataType]:
         col = F.col(f"`{c}`")
         checks.append(F.count_if(col.isNotNull() & ~col.rlike(_LONG)).alias(f"{c}__notlong"))
         checks.append(F.count_if(~col.rlike(_DOUBLE) | col.rlike(_TOO_LONG)).alias(f"{c}__notdouble"))
+        checks.append(F.count_if(~col.rlike(_BOOLEAN)).alias(f"{c}__notboolean"))
         checks.append(F.count(col).alias(f"{c}__n"))
     row = df.agg(*checks).first()
     types: dict[str, T.DataType] = {}
     for c in df.columns:
         if is_id_column(c) or row[f"{c}__n"] == 0:
             types[c] = T.StringType()
+        elif row[f"{c}__notboolean"] == 0:
+            types[c] = T.BooleanType()
         elif row[f"{c}__notlong"] == 0:
             types[c] = T.LongType()
         elif row[f"{c}__notdouble"] == 0:

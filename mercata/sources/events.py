@@ -9,8 +9,11 @@ explicitly so no inference pass runs and malformed files are skipped.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import threading
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,35 +23,53 @@ DATASET = T.StructType([T.StructField("namespace", T.StringType()), T.StructFiel
 METRICS = T.StructType([T.StructField(n, T.StringType()) for n in
                         ("rowCount", "cols", "dupRemov", "geTotal", "gePassaram", "fallback", "status")])
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("eventType", T.StringType()),
-    T.StructField("eventTime", T.StringType()),
-    T.StructField("run", T.StructType([
-        T.StructField("runId", T.StringType()),
-        T.StructField("facets", T.StructType([
-            T.StructField("dataQualityMetrics", METRICS),
-            T.StructField("errorMessage", T.StructType([T.StructField("message", T.StringType())])),
+
+def event_schema(metrics: T.DataType) -> T.StructType:
+    """Schema of a run event whose quality metrics have the type ``metrics``."""
+    return T.StructType([
+        T.StructField("eventType", T.StringType()),
+        T.StructField("eventTime", T.StringType()),
+        T.StructField("run", T.StructType([
+            T.StructField("runId", T.StringType()),
+            T.StructField("facets", T.StructType([
+                T.StructField("dataQualityMetrics", metrics),
+                T.StructField("errorMessage", T.StructType([T.StructField("message", T.StringType())])),
+            ])),
         ])),
-    ])),
-    T.StructField("job", DATASET),
-    T.StructField("inputs", T.ArrayType(DATASET)),
-    T.StructField("outputs", T.ArrayType(DATASET)),
-    T.StructField("producer", T.StringType()),
-    T.StructField("schemaURL", T.StringType()),
-])
+        T.StructField("job", DATASET),
+        T.StructField("inputs", T.ArrayType(DATASET)),
+        T.StructField("outputs", T.ArrayType(DATASET)),
+        T.StructField("producer", T.StringType()),
+        T.StructField("schemaURL", T.StringType()),
+    ])
+
+
+EVENT_SCHEMA = event_schema(METRICS)
+# The same events with every metric they carry, by name.
+OPEN_EVENT_SCHEMA = event_schema(T.MapType(T.StringType(), T.StringType()))
 
 PRODUCER = "mercata/refresh"
 SCHEMA_URL = "https://openlineage.io/spec/1-0-5/OpenLineage.json#/definitions/RunEvent"
 
 
-def read_events(spark: SparkSession, path: str, one_object_per_file: bool = False) -> DataFrame:
+def metric_text(value: object) -> str:
+    """A metric as text: numbers in plain digits, booleans as true or false."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, float) and math.isfinite(value):
+        return format(Decimal(repr(value)), "f")
+    return str(value)
+
+
+def read_events(spark: SparkSession, path: str, one_object_per_file: bool = False,
+                schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read events with the explicit schema; unreadable records are dropped.
 
     ``one_object_per_file`` reads pretty-printed documents (one event per
     file, whole-file parsing); otherwise the path holds JSON Lines, which
     splits freely across tasks.
     """
-    reader = spark.read.schema(EVENT_SCHEMA).option("mode", "DROPMALFORMED")
+    reader = spark.read.schema(schema).option("mode", "DROPMALFORMED")
     if one_object_per_file:
         reader = reader.option("multiLine", "true")
     return reader.json(path)
@@ -66,7 +87,7 @@ class EventLog:
         self.spark = spark
         self.path = path
         self.namespace = namespace
-        self._rows: list[tuple] = []
+        self._rows: list[str] = []
         self._last = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
         self._lock = threading.Lock()
 
@@ -82,28 +103,30 @@ class EventLog:
 
     def emit(self, job: str, event_type: str, run_id: str, inputs: list[str], outputs: list[str],
              metrics: dict | None = None, error: str | None = None) -> None:
+        """Buffer one event. ``metrics`` may have any names; those without a value are left out."""
+        run: dict = {"runId": run_id}
+        facets = {}
+        if metrics is not None:
+            facets["dataQualityMetrics"] = {k: metric_text(v) for k, v in metrics.items() if v is not None}
+        if error is not None:
+            facets["errorMessage"] = {"message": error}
+        if facets:
+            run["facets"] = facets
         ns = self.namespace
-        facets = None
-        if metrics is not None or error is not None:
-            m = None
-            if metrics is not None:
-                m = tuple(None if metrics.get(k) is None else str(metrics[k]).lower()
-                          if isinstance(metrics.get(k), bool) else str(metrics[k])
-                          for k in ("rowCount", "cols", "dupRemov", "geTotal", "gePassaram", "fallback",
-                                    "status"))
-            facets = (m, (error,) if error is not None else None)
         with self._lock:
-            self._rows.append((
-                event_type, self._now(), (run_id, facets), (ns, job),
-                [(ns, d) for d in inputs], [(ns, d) for d in outputs], PRODUCER, SCHEMA_URL,
-            ))
+            self._rows.append(json.dumps({
+                "eventType": event_type, "eventTime": self._now(), "run": run, "job": {"namespace": ns, "name": job},
+                "inputs": [{"namespace": ns, "name": d} for d in inputs],
+                "outputs": [{"namespace": ns, "name": d} for d in outputs],
+                "producer": PRODUCER, "schemaURL": SCHEMA_URL}))
 
     def flush(self) -> None:
         with self._lock:
             rows, self._rows = self._rows, []
         if not rows:
             return
-        self.spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        lines = self.spark.createDataFrame([(row,) for row in rows], "value string")
+        lines.coalesce(1).write.mode("append").text(self.path)
 
-    def read(self) -> DataFrame:
-        return read_events(self.spark, self.path)
+    def read(self, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+        return read_events(self.spark, self.path, schema=schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("raw", "validated", "stg", "fact", "mart")
+LAYERS = ("landed", "raw", "quarantine", "clean", "validated", "stg", "fact", "mart")
 
 
 def layer_of_table(name: str) -> str | None:

@@ -48,6 +48,10 @@ CASES = [
     (commerce.coerce_order_times, commerce_sql.COERCED_ORDER_TIMES_SQL),
     (commerce.one_product_per_id, commerce_sql.ONE_PRODUCT_PER_ID_SQL),
     (commerce.review_scores_by_delivery, commerce_sql.REVIEW_SCORES_BY_DELIVERY_SQL),
+    (commerce.customer_cohorts, commerce_sql.CUSTOMER_COHORTS_SQL),
+    (commerce.seller_delivery_performance, commerce_sql.SELLER_STATE_DELIVERY_SQL),
+    (commerce.geolocation_points, commerce_sql.ZIP_POINTS_SQL),
+    (commerce.shipping_routes, commerce_sql.SHIPPING_ROUTES_SQL),
     (quality_checks.rule_not_null, quality_sql.NOT_NULL_ORDERS_SQL),
     (quality_checks.rule_unique, quality_sql.UNIQUE_KEYS_SQL),
     (quality_checks.rule_in_set, quality_sql.ALLOWED_VALUES_SQL),
@@ -63,6 +67,7 @@ CASES = [
     (lineage_reports.recent_events, lineage_sql.NEWEST_FIRST_EVENTS_SQL),
     (lineage_reports.lineage_job_datasets, lineage_sql.JOB_DATASETS_SQL),
     (lineage_reports.lineage_reachability, lineage_sql.DOWNSTREAM_HOPS_SQL),
+    (lineage_reports.dataset_freshness, lineage_sql.STALE_DATASETS_SQL),
 ]
 
 
@@ -83,7 +88,7 @@ REPORT_CASES = [
     (warehouse_jobs.quality_pass_rate, quality_sql.PASS_RATE_SQL),
     (warehouse_jobs.quality_failures, quality_sql.FAILED_RULES_SQL),
     (warehouse_jobs.quality_totals, quality_sql.VALIDATION_TOTALS_SQL),
-    (commerce.required_columns, quality_sql.REQUIRED_MART_COLUMNS_SQL),
+    (warehouse_jobs.required_columns, quality_sql.REQUIRED_MART_COLUMNS_SQL),
     (warehouse_jobs.layered_refresh, warehouse_sql.WRITTEN_TABLE_ROWS_SQL),
     (warehouse_jobs.table_profile, warehouse_sql.WAREHOUSE_PROFILE_SQL),
     (warehouse_jobs.source_fallback, warehouse_sql.STAGING_SOURCES_SQL),
