@@ -9,7 +9,8 @@ and value is a posting list of the sets that have it. Two sets with
 sets, whose values nobody shares, take no part at all.
 
 Inside a list, sets are first compared with its most typical member: the one
-with the fewest shingles of its own. Links are confirmed on full shingle sets.
+with the fewest shingles of its own. Pairs that collide in at least ``MATCHES``
+coordinates are confirmed on full shingle sets.
 Only sets that this leaves in different groups are compared further, and only
 where their shared shingles are enough for a link. So a large group of near
 copies costs about one comparison per member and list, and no link between
@@ -116,12 +117,20 @@ def rare_postings(classes: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a Jaccard similarity of at least ``percent``."""
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-    with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+    """The pairs (a, b) that collide often enough and whose full sets are similar.
+
+    Signatures must agree in at least ``MATCHES`` coordinates, and the full
+    sets must have a Jaccard similarity of at least ``percent``.
+    """
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"),
+                           F.col("signature").alias(f"signature_{name}"))
+
+    collisions = F.size(F.array_intersect("signature_a", "signature_b"))
+    colliding = pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= MATCHES)
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return with_b.where(common.cast("long") * 100 >= union.cast("long") * percent).select("a", "b")
+    return colliding.where(common.cast("long") * 100 >= union.cast("long") * percent).select("a", "b")
 
 
 def shingle_profile(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -208,12 +217,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
                      .select("set_key", "lowest", "one.*", F.monotonically_increasing_id().alias("node")), "classes")
     postings = stored(rare_postings(classes), "postings")
 
-    compared = stored(classes.join(postings, "node", "left_semi").select("node", "row_key"), "compared")
+    compared = stored(classes.join(postings, "node", "left_semi").select("node", "row_key", "signature"), "compared")
     blocks = bloom.blocks_for(compared.count())
     wanted = bloom.tested(keyed.select("row_key", "text"), "row_key", bloom.filter_of(compared, "row_key", blocks),
                           blocks, "wanted").where("wanted").select("row_key", "text")
     sets = stored(wanted.mapInArrow(_full_sets(words), "row_key long, shingles array<long>").join(compared, "row_key")
-                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
+                  .groupBy("node")
+                  .agg(F.first("shingles").alias("shingles"), F.first("signature").alias("signature")), "shingles")
 
     groups = similar_groups(postings, sets, percent)
     members = classes.join(groups, "node", "left").select(
