@@ -194,26 +194,27 @@ def similar_groups(postings: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return connected_components(links.unionByName(more))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
-                          key: str = "doc_id") -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+def _row_key(text: str, key: str) -> Column:
+    return F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit("")))
 
-    Two documents are linked when the sets of their ``words``-word shingles
-    have a Jaccard similarity of at least ``percent``. component_id is the
-    smallest doc_id that links reach, and that document is kept. Documents
-    without words (null text too) are linked with nothing. Repeated rows are
-    in one group; null ids count as larger than all others. Other columns of
-    ``docs`` are not read.
+
+def _judged(docs: DataFrame, words: int, percent: int, text: str, key: str) -> DataFrame:
+    """Columns doc_id, n_shingles, component_id, kept, row_key and equals_kept.
+
+    row_key is a hash of id and text; equals_kept tells whether the kept row
+    of the group has the same one.
     """
-    content = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(key), content).alias("row_key"),
-                        content.alias("text"))
+    keyed = docs.select(F.col(key).alias("doc_id"), _row_key(text, key).alias("row_key"),
+                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     key_type = keyed.schema["doc_id"].dataType.simpleString()
+    # The number tells equal rows apart; storing the rows fixes it.
     signed = stored(keyed.mapInArrow(_signatures(words), f"doc_id {key_type}, row_key long, n_shingles long, "
-                                                         "set_key binary, signature array<long>"), "signatures")
+                                                         "set_key binary, signature array<long>")
+                    .withColumn("number", F.monotonically_increasing_id()), "signatures")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "number"))
     # Equal sets are one node; storing the table fixes the node numbers.
     classes = stored(signed.where("set_key IS NOT NULL").groupBy("set_key")
-                     .agg(F.min("doc_id").alias("lowest"), F.min(F.struct("row_key", "signature")).alias("one"))
+                     .agg(best.alias("lowest"), F.min(F.struct("row_key", "signature")).alias("one"))
                      .select("set_key", "lowest", "one.*", F.monotonically_increasing_id().alias("node")), "classes")
     postings = stored(rare_postings(classes), "postings")
 
@@ -228,28 +229,49 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     groups = similar_groups(postings, sets, percent)
     members = classes.join(groups, "node", "left").select(
         "set_key", "lowest", F.coalesce("component", "node").alias("component"))
-    lowest = members.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    reached = stored(members.join(lowest, "component").select("set_key", "component_id"), "components")
-    return (signed.select("doc_id", "n_shingles", "set_key").join(reached, "set_key", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    lowest = members.groupBy("component").agg(F.min("lowest").alias("best"))
+    reached = stored(members.join(lowest, "component").select("set_key", "best"), "components")
+    return (signed.select("doc_id", "n_shingles", "set_key", "row_key", "number").join(reached, "set_key", "left")
+            .select("doc_id", "n_shingles", F.coalesce("best.doc_id", "doc_id").alias("component_id"),
+                    F.coalesce(F.col("number") == F.col("best.number"), F.lit(True)).alias("kept"), "row_key",
+                    F.coalesce(F.col("row_key") == F.col("best.row_key"), F.lit(True)).alias("equals_kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
+                          key: str = "doc_id") -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Two documents are linked when the sets of their ``words``-word shingles
+    have a Jaccard similarity of at least ``percent``. component_id is the
+    smallest doc_id that links reach, and exactly one row with that id is kept
+    in each group. Documents without words (null text too) are linked with
+    nothing and all kept. Null ids count as larger than all others. Other
+    columns of ``docs`` are not read.
+    """
+    return _judged(docs, words, percent, text, key).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                      key: str = "doc_id") -> DataFrame:
-    """The documents that stay, one of each group, with all their columns.
+    """The documents that stay, one row of each group, with all their columns.
 
-    Documents that are dropped are found by their id, so rows that share an
-    id stay or go together.
+    Each row is judged by its own text, also where rows share an id or have
+    none. Of rows with equal id and text, any one stands for the others.
     """
-    dropped = stored(near_duplicate_groups(docs, words, percent, text, key).where("NOT kept")
-                     .select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
+    dropped = stored(_judged(docs, words, percent, text, key).where("NOT kept")
+                     .select(F.col("row_key").alias("dropped"), "equals_kept").distinct(), "dropped")
     blocks = bloom.blocks_for(dropped.count())
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("id"))
-    judged = bloom.tested(named, "id", bloom.filter_of(dropped, "dropped", blocks), blocks, "suspect")
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _row_key(text, key).alias("row_key"))
+    judged = bloom.tested(named, "row_key", bloom.filter_of(dropped, "dropped", blocks), blocks, "suspect")
     # Only documents that the filter suspects are shuffled.
-    stay = judged.where("suspect").join(dropped, F.col("id") == F.col("dropped"), "left_anti")
-    return judged.where("NOT suspect").select("row.*").unionByName(stay.select("row.*"))
+    suspects = judged.where("suspect")
+    stay = judged.where("NOT suspect").unionByName(
+        suspects.join(dropped, F.col("row_key") == F.col("dropped"), "left_anti"))
+    repeated = dropped.where("equals_kept")
+    if not repeated.isEmpty():
+        stay = stay.unionByName(suspects.join(repeated, F.col("row_key") == F.col("dropped"), "left_semi")
+                                .dropDuplicates(["row_key"]))
+    return stay.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ import random
 import re
 from collections import defaultdict
 
+from made_up import prose
+
 from mercata.llm.components import connected_components
 from mercata.llm.exact_dedup import drop_exact_copies, judge_exact_copies
 from mercata.llm.near_dedup import drop_near_copies, near_duplicate_groups
@@ -82,6 +84,19 @@ def test_near_copies_keep_columns(docs, no_docs):
     assert drop_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    # Made-up rows: near copies and unrelated texts that share an id or have none.
+    base, other, third = prose(21, 120), prose(22, 120), prose(23, 120)
+    rows = [(1, base, "a"), (2, base + " end", "b"), (2, other, "c"), (3, third, "d"), (3, third + " end", "e"),
+            (None, base + " last", "f"), (None, prose(24, 120), "g"), (5, prose(25, 120), "h"), (5, prose(25, 120), "h"),
+            (None, None, "i"), (None, None, "i")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, name string").repartition(3).checkpoint()
+    left = sorted(row.name for row in drop_near_copies(frame).collect())
+    assert left in (list("acdghii"), list("aceghii"))
+    groups = near_duplicate_groups(frame).collect()
+    assert len(groups) == len(rows) and sum(row.kept for row in groups) == len(left)
+
+
 def test_components(spark):
     draws = random.Random(2)
     links = [(draws.randrange(300), draws.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 480)]
