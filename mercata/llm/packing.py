@@ -121,21 +121,22 @@ def best_fit_steps(counts: Mapping[int, int], capacity: int) -> list[tuple[int,
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to pieces with a ``length`` of 1 to ``capacity``.
 
-    ``pieces`` is read more than once and must be stored. Every sequence is
-    filled from offset 0 without gaps between its pieces.
+    ``pieces`` is read more than once and must be stored, with a ``number`` of
+    its own for each row. Every sequence is filled from offset 0 without gaps
+    between its pieces.
     """
     spark = pieces.sparkSession
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(best_fit_steps(counts, capacity), PLAN_SCHEMA)
     order = [F.col("doc_id").asc_nulls_last(), F.col("piece"), F.col("ids_crc32")]
-    ranked = numbered_within(pieces, "length", F.xxhash64("doc_id", "piece", "ids_crc32"), order, "rank",
-                             sum(counts.values()))
+    # Copies of a document have equal pieces, which only the row's number deals over many buckets.
+    ranked = numbered_within(pieces, "length", F.xxhash64("number"), order, "rank", sum(counts.values()))
     # The plan has a few rows for each length, at most ``capacity`` lengths.
     placed = ranked.join(F.broadcast(plan), "length").where("rank BETWEEN first_rank AND last_rank")
     step = F.col("rank") - F.col("first_rank")
     return (placed.withColumn("sequence_id", F.col("first_sequence") + F.floor(step / F.col("per_sequence")))
             .withColumn("offset", F.col("first_offset") + step % F.col("per_sequence") * F.col("length"))
-            .drop("rank", *[c for c in plan.columns if c != "length"]))
+            .drop("rank", "number", *[c for c in plan.columns if c != "length"]))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
@@ -145,7 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     Columns of :func:`tokenised_pieces` plus sequence_id and offset. With
     ``with_ids`` the rows hold everything needed to write the sequences.
     """
-    pieces = stored(tokenised_pieces(docs, tokenizer, capacity, end_id, text, key, with_ids), "pieces")
+    pieces = stored(tokenised_pieces(docs, tokenizer, capacity, end_id, text, key, with_ids)
+                    .withColumn("number", F.monotonically_increasing_id()), "pieces")
     placed = place_pieces(pieces, capacity)
     columns = ["doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset"]
     return placed.select(*columns, *(["ids"] if with_ids else []))

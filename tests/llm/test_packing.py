@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from mercata.llm import numbering, packing
 from mercata.llm.packing import best_fit_steps, pack_documents
 from mercata.llm.tokens import WordTokens
 
@@ -32,6 +33,21 @@ def test_sequences_hold_every_document(docs, texts, tokenizer, capacity):
         assert ids == [*reference.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_equal_pieces_are_numbered_in_many_buckets(spark, tokenizer, monkeypatch):
+    dealt = []
+
+    def watched(df, group, spread, *others):
+        dealt.append(df.select(spread % 7).distinct().count())
+        return numbering.numbered_within(df, group, spread, *others)
+
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(packing, "numbered_within", watched)
+    copies = spark.range(400).selectExpr("1L AS doc_id", "'same words' AS text")
+    rows = pack_documents(copies, tokenizer, 64).collect()
+    assert dealt[0] > 1
+    assert len({(row.sequence_id, row.offset) for row in rows}) == len(rows) == 400
+
+
 def test_steps_equal_best_fit_one_by_one():
     draws = np.random.RandomState(4)
     lengths = sorted(draws.randint(1, 101, 700).tolist(), reverse=True)
