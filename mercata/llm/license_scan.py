@@ -5,7 +5,9 @@ by an exact set-similarity join between notice templates and text blocks: runs
 of consecutive words at most as long as a matching block can be. A template's
 words are ordered from rare to frequent over the whole corpus. A block that
 holds the wanted share of a template must hold one of its few rarest words, so
-only the surroundings of those words are compared.
+only the surroundings of those words are compared. Notices of different
+licences often differ in a single word, so a block must also hold the words
+that name the template's licence.
 """
 
 from __future__ import annotations
@@ -27,18 +29,24 @@ PHRASES = [
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 ]
-# Standard notices and grants of common licences, and their labels.
+# Standard notices and grants of common licences, their labels, and what a match
+# must hold besides: runs of words, with "|" between alternatives.
 TEMPLATES = [
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("licensed under the apache license version 2 0", "apache-2"),
-    ("you may not use this file except in compliance with the license", "apache-2"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3"),
+    ("released under the mit license", "mit", "mit"),
+    # Other licences grant the same for "the software" or "the font software".
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", "this"),
+    ("licensed under the apache license version 2 0", "apache-2", "apache", "version 2|license 2|v2"),
+    # The second half alone also stands in the notices of Mozilla and other licences.
+    ("apache license version 2 0 the license you may not use this file except in compliance with the license",
+     "apache-2", "apache"),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3", "gnu general",
+     "version 3|license 3|v3|gplv3|or 3"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-     "public license", "gpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("licensed under a creative commons attribution noncommercial license", "cc-by-nc"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
+     "public license", "gpl", "gnu general"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd",
+     "source", "binary", "with"),
+    ("licensed under a creative commons attribution noncommercial license", "cc-by-nc", "noncommercial|non commercial"),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla"),
 ]
 THRESHOLD = 0.8
 
@@ -59,35 +67,47 @@ def _phrase_words(phrase: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Template:
-    """A notice as a set of words, the rarest first."""
+    """A notice as a set of words, the rarest first, and the alternatives of each run that a block must hold."""
 
     label: str
     words: np.ndarray
     needed: int
     longest: int
+    required: list[list[np.ndarray]]
 
     @classmethod
-    def of(cls, notice: str, label: str, frequency: dict[int, int], threshold: float) -> Template:
+    def of(cls, notice: str, label: str, required: list[str], frequency: dict[int, int], threshold: float) -> Template:
         words = np.unique(_phrase_words(notice))
         order = np.lexsort((words, [frequency.get(int(w), 0) for w in words]))
         needed = math.ceil(threshold * len(words))
         # A longer block would hold the words too thinly to be the notice.
-        return cls(label, words[order], needed, math.ceil(len(_phrase_words(notice)) / threshold))
+        return cls(label, words[order], needed, math.ceil(len(_phrase_words(notice)) / threshold),
+                   [[_phrase_words(run) for run in runs.split("|")] for runs in required])
 
     @property
     def prefix(self) -> np.ndarray:
         return self.words[:len(self.words) - self.needed + 1]
 
     def best_share(self, words: np.ndarray, at: int) -> float:
-        """Largest share of the template in a block around word ``at``."""
+        """Largest share of the template in a block around word ``at`` that holds what is required."""
         low = max(0, at - self.longest + 1)
         near = words[low:at + self.longest]
         blocks = max(1, len(near) - self.longest + 1)
-        held = np.zeros(blocks, np.int64)
-        for word in self.words:
-            seen = np.concatenate([[0], np.cumsum(near == word)])
-            first = np.arange(blocks)
-            held += seen[np.minimum(first + self.longest, len(near))] > seen[first]
+        first = np.arange(blocks)
+        ends = np.minimum(first + self.longest, len(near))
+
+        def holds(run: np.ndarray) -> np.ndarray:
+            last = np.zeros(len(near), bool)
+            last[len(run) - 1:] = True
+            for k, word in enumerate(run[::-1]):
+                last[k:] &= near[:max(0, len(near) - k)] == word
+            seen = np.concatenate([[0], np.cumsum(last)])
+            return seen[ends] > seen[np.minimum(first + len(run) - 1, ends)]
+
+        held = np.sum([holds(self.words[k:k + 1]) for k in range(len(self.words))], axis=0)
+        if held.max() >= self.needed:
+            for runs in self.required:
+                held = held * np.any([holds(run) for run in runs], axis=0)
         return float(held.max()) / len(self.words)
 
 
@@ -136,7 +156,7 @@ def scan_texts(texts: Texts, phrases: list[tuple[np.ndarray, str]], templates: l
             [",".join(sorted(b | found)) for b, found in zip(base, labels)], score]
 
 
-def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES,
+def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, templates: list[tuple[str, ...]] = TEMPLATES,
                   threshold: float = THRESHOLD, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document with the licence notices in its whole text.
 
@@ -146,9 +166,9 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
     was found. Null and empty texts have no words and empty labels. Other
     columns of ``docs`` are not read.
     """
-    vocabulary = np.unique(np.concatenate([_phrase_words(notice) for notice, _ in templates]))
+    vocabulary = np.unique(np.concatenate([_phrase_words(notice) for notice, *_ in templates]))
     frequency = word_frequencies(docs, vocabulary, text)
-    ordered = [Template.of(notice, label, frequency, threshold) for notice, label in templates]
+    ordered = [Template.of(notice, label, required, frequency, threshold) for notice, label, *required in templates]
     searched = [(_phrase_words(phrase), label) for phrase, label in phrases]
     chosen = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key_type = chosen.schema["doc_id"].dataType.simpleString()

@@ -10,7 +10,7 @@ from made_up import prose
 
 from mercata.llm import quality_rules
 from mercata.llm.language_model import SequenceModel
-from mercata.llm.license_scan import scan_licenses
+from mercata.llm.license_scan import TEMPLATES, Template, scan_licenses, scan_texts
 from mercata.llm.text_arrays import texts_of
 from mercata.llm.url_filter import LABELLED_URLS_SQL, judge_urls, train_url_model
 
@@ -53,6 +53,39 @@ def test_licence_notices(spark, docs, no_docs):
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(no_docs).count() == 0
 
 
+def _labels(text: str) -> str:
+    templates = [Template.of(notice, label, required, {}, 0.8) for notice, label, *required in TEMPLATES]
+    return scan_texts(next(texts_of(pa.array([text]))), [], templates)[5][0]
+
+
+def test_notices_of_neighbouring_licences():
+    for notice, label, *_ in TEMPLATES:
+        assert label in _labels(f"before {notice} after").split(","), notice
+    grant = "Permission is hereby granted, free of charge, to any person "
+    file_rule = "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+    gnu = "This work is licensed under the GNU "
+    for text, label in {
+        "Released under the Apache License": "",
+        grant + "or organization obtaining a copy of the software and accompanying documentation covered by this license": "",
+        grant + "obtaining a copy of the Font Software, to use, study, copy, merge, embed": "",
+        "Licensed under the Mozilla Public License, version 2.0": "",
+        "Licensed under the Apache License, Version 1.0": "",
+        "subject to the Mozilla Public License Version 1.1 (the License); " + file_rule + "http://www.mozilla.org/MPL/": "",
+        file_rule + "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+        gnu + "General Public License version 2": "",
+        gnu + "Lesser General Public License version 3": "",
+        gnu + "Affero General Public License version 3": "",
+        gnu + "General Public License v3": "gpl-3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License": "",
+        "Redistribution and use in source and binary forms, without modification, are permitted": "",
+        "Licensed under a Creative Commons Attribution License": "",
+        "Licensed under a Creative Commons Attribution-Non-Commercial License": "cc-by-nc",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+    }.items():
+        assert _labels(text) == label, text
+
+
 def _counts(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
