@@ -38,7 +38,7 @@ class WordTokens(dict):
     encoded each time; frequent words are met early and so are in the table.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model

@@ -246,17 +246,14 @@ def score_toxicity(docs: DataFrame, model: ClauseModel, folds: int = 4, fold: in
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns; only texts pass through Python."""
     model = fit_clauses(docs, labels, text=text)
-    at = docs.columns.index(text)
 
-    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.scores(texts) for texts in texts_of(batch.column(at))]
-            if scores:
-                yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(texts) for texts in texts_of(column))]))
 
-    return docs.mapInArrow(accepted, docs.schema)
+    return docs.where(score(F.coalesce(F.col(text), F.lit(""))) < threshold)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
