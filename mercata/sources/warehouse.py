@@ -1,16 +1,28 @@
-"""The warehouse: named Parquet tables under one root folder.
+"""The warehouse: named Parquet tables under one root folder, kept in versions.
 
-Every write replaces the whole table, so a rerun never keeps rows of an
-earlier attempt. Row counts come from an ``Observation`` on the write itself,
-so no second scan is needed.
+A write puts its rows into a new folder. Only when all are there does one small
+record file name the folders that make up the table from now on. Readers follow
+the newest record, so a write that fails leaves the old rows in place, and a
+table can be read while its next version is written. One job at a time may
+write a table.
+
+Row counts come from an ``Observation`` on the write itself, so no second scan
+is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import json
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LAYERS = ("landed", "raw", "quarantine", "clean", "validated", "stg", "fact", "mart")
+BUCKET = "table_bucket"
 
 
 def layer_of_table(name: str) -> str | None:
@@ -27,21 +39,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
 
 
+@dataclass(frozen=True)
+class TableVersion:
+    """What a record file says: the table's schema and the folders, relative to the table, that hold its rows.
+
+    A bucketed table has a folder for each bucket of ``bucket_key`` that has rows.
+    """
+
+    schema: dict
+    folders: list[str]
+    bucket_key: str | None = None
+    buckets: int = 0
+
+    def folders_of(self, buckets: Collection[int] | None) -> list[str]:
+        if buckets is None:
+            return self.folders
+        return [f for f in self.folders if int(f.rpartition("=")[2]) in buckets]
+
+
 class Warehouse:
-    """Parquet tables ``<root>/<name>`` with replace-on-write semantics."""
+    """Parquet tables ``<root>/<name>`` whose writes take effect as a whole or not at all."""
+
+    # Folders and records written by this process; nothing else is ever removed.
+    _own: set[str] = set()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # ------------------------------------------------------------ reading
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
+        return bool(self._records(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table's present rows, or those of some ``buckets`` only."""
+        version = self.version(name)
+        schema = T.StructType.fromJson(version.schema)
+        folders = [f"{self.root}/{name}/{f}" for f in version.folders_of(buckets)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read_first(self, *names: str) -> tuple[str, DataFrame]:
         """The first of ``names`` that exists, with its rows."""
@@ -50,33 +88,141 @@ class Warehouse:
                 return name, self.read(name)
         raise FileNotFoundError(f"none of {names} exists under {self.root}")
 
+    def version(self, name: str) -> TableVersion:
+        """The newest record of a table."""
+        records = self._records(name)
+        if not records:
+            raise FileNotFoundError(f"no table {name} under {self.root}")
+        return self._record(name, records[-1])
+
+    def tables(self) -> list[str]:
+        """Names of the tables under the root, sorted."""
+        return [name for name in self._names("") if layer_of_table(name) and self.exists(name)]
+
+    # ------------------------------------------------------------ writing
+
     def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as table ``name``, replacing it; returns rows written."""
-        obs = Observation(f"write_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(name))
-        return int(obs.get["rows"])
+        """Make ``df`` the rows of table ``name``; returns rows written. A bucketed table stays one."""
+        if self.exists(name) and (present := self.version(name)).bucket_key:
+            return self._write_buckets(name, df, present, None)
+        return self._write(name, df, [])["rows"]
 
     def replace_counted(self, name: str, df: DataFrame, copies: str) -> tuple[int, int]:
         """Like :meth:`replace`, for rows that stand for ``copies`` source rows each.
 
         Leaves out that column; returns rows written and source rows.
         """
-        obs = Observation(f"write_{name}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(copies), F.lit(0)).alias("read"))
-        counted.drop(copies).write.mode("overwrite").parquet(self.path(name))
-        return int(obs.get["rows"]), int(obs.get["read"])
-
-    def tables(self) -> list[str]:
-        """Names of the complete tables under the root, sorted."""
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        names = []
-        for status in fs.listStatus(root):
-            if status.isDirectory():
-                name = status.getPath().getName()
-                if layer_of_table(name) and self.exists(name):
-                    names.append(name)
-        return sorted(names)
+        counts = self._write(name, df, [], F.coalesce(F.sum(copies), F.lit(0)).alias("read"), leave_out=copies)
+        return counts["rows"], counts["read"]
+
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a table, which need not exist; returns rows added."""
+        return self._write(name, df, self.version(name).folders if self.exists(name) else [])["rows"]
+
+    def create_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> int:
+        """Like :meth:`replace`, with the rows dealt into ``buckets`` by a hash of ``key``."""
+        return self._write_buckets(name, df, TableVersion({}, [], key, buckets), None)
+
+    def replace_buckets(self, name: str, df: DataFrame, buckets: Collection[int]) -> int:
+        """Make ``df`` the rows of some buckets of a bucketed table; the others are not touched."""
+        return self._write_buckets(name, df, self.version(name), buckets)
+
+    def bucket_of(self, name: str) -> Column:
+        """The bucket of a row by the key that a bucketed table has."""
+        return _bucket(self.version(name))
+
+    def _write(self, name: str, df: DataFrame, earlier: list[str], *counts: Column, leave_out: str | None = None) -> dict:
+        observed = Observation(f"write_{name}")
+        rows = df.observe(observed, F.count(F.lit(1)).alias("rows"), *counts)
+        rows = rows.drop(leave_out) if leave_out else rows
+        folder = self._data(name, rows, None)
+        self._switch(name, TableVersion(rows.schema.jsonValue(), [*earlier, folder]))
+        return {key: int(value) for key, value in observed.get.items()}
+
+    def _write_buckets(self, name: str, df: DataFrame, version: TableVersion, buckets: Collection[int] | None) -> int:
+        observed = Observation(f"write_{name}")
+        dealt = df.withColumn(BUCKET, _bucket(version)).repartition(BUCKET)
+        folder = self._data(name, dealt.observe(observed, F.count(F.lit(1)).alias("rows")), BUCKET)
+        written = [f"{folder}/{part}" for part in self._names(f"{name}/{folder}") if part.startswith(f"{BUCKET}=")]
+        replaced = set(version.folders_of(buckets))
+        kept = [f for f in version.folders if f not in replaced]
+        self._switch(name, TableVersion(df.schema.jsonValue(), kept + written, version.bucket_key, version.buckets))
+        return int(observed.get["rows"])
+
+    def _data(self, name: str, rows: DataFrame, split_by: str | None) -> str:
+        """Write rows to a new folder, which is removed again if that fails."""
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{folder}"
+        self._own.add(path)
+        try:
+            writer = rows.write.partitionBy(split_by) if split_by else rows.write
+            writer.parquet(path)
+        except BaseException:
+            self._remove(path)
+            raise
+        return folder
+
+    def _switch(self, name: str, version: TableVersion) -> None:
+        """Write the record that makes ``version`` the present one; the rename is what counts."""
+        records = self._records(name)
+        number = int(records[-1].split("-")[1]) + 1 if records else 1
+        path = f"{self.root}/{name}/version-{number:08d}"
+        self._own.add(path)
+        draft, final = self._path(f"{self.root}/{name}/.draft-{uuid.uuid4().hex[:12]}"), self._path(path)
+        fs = self._files(final)
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(asdict(version)).encode()))
+        stream.close()
+        if not fs.rename(draft, final):
+            raise OSError(f"could not write {path}")
+
+    # ------------------------------------------------------------ old versions
+
+    def superseded(self, name: str) -> list[str]:
+        """Paths of old records, and of rows that the newest version no longer has."""
+        old = self._records(name)[:-1]
+        present = set(self.version(name).folders)
+        gone = {f for record in old for f in self._record(name, record).folders} - present
+        return [f"{self.root}/{name}/{part}" for part in (*sorted(gone), *old)]
+
+    def drop_superseded(self, name: str) -> list[str]:
+        """Remove old versions that this process wrote; returns the paths it left to their owner."""
+        own, left = tuple(self._own), []
+        for path in self.superseded(name):
+            if any(path == mine or path.startswith(mine + "/") for mine in own):
+                self._remove(path)
+            else:
+                left.append(path)
+        return left
+
+    # ------------------------------------------------------------ files
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        place = self._path(f"{self.root}/{folder}".rstrip("/"))
+        fs = self._files(place)
+        return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
+
+    def _records(self, name: str) -> list[str]:
+        return [part for part in self._names(name) if part.startswith("version-")]
+
+    def _record(self, name: str, record: str) -> TableVersion:
+        place = self._path(f"{self.root}/{name}/{record}")
+        stream = self._files(place).open(place)
+        try:
+            return TableVersion(**json.loads(bytes(stream.readAllBytes()).decode()))
+        finally:
+            stream.close()
+
+    def _remove(self, path: str) -> None:
+        place = self._path(path)
+        self._files(place).delete(place, True)
+
+
+def _bucket(version: TableVersion) -> Column:
+    return F.pmod(F.xxhash64(version.bucket_key), F.lit(version.buckets)).cast("int")

@@ -69,6 +69,43 @@ def test_erasure_equals_a_refresh_without_the_persons(spark, tiny):
     assert erase_persons(warehouse, persons).agg(F.sum("rows_erased")).first()[0] == 0
 
 
+def test_a_small_delivery_leaves_most_buckets(spark, tiny):
+    tables = {table: read_table(spark, tiny, source) for table, source in ORDER_TABLES.items()}
+    warehouse = Warehouse(spark, new_run_folder(spark, "buckets"))
+    apply_delivery(warehouse, tables, buckets=16)
+    before = set(warehouse.version("fact_orders").folders)
+    order = tables["orders"].where("order_id IS NOT NULL").limit(1).withColumn("order_status", F.lit("returned"))
+    fact = apply_delivery(warehouse, {name: order if name == "orders" else rows.limit(0) for name, rows in tables.items()})
+    assert len(before - set(warehouse.version("fact_orders").folders)) == 1
+    assert fact.where("order_status = 'returned'").count() == 1
+
+
+def test_an_interrupted_erasure_can_be_repeated(spark, tiny, monkeypatch):
+    tables = {table: read_table(spark, tiny, source) for table, source in ORDER_TABLES.items()}
+    warehouse = Warehouse(spark, new_run_folder(spark, "interrupted"))
+    apply_delivery(warehouse, tables, buckets=4)
+    persons = tables["customers"].where(F.col("customer_unique_id").endswith("1")).select("customer_unique_id")
+    accounts = tables["customers"].join(persons, "customer_unique_id", "left_semi").select("customer_id")
+    replace, written = Warehouse.replace, []
+
+    def failing(self, name, df):
+        if len(written) == 3:
+            df = df.withColumn(df.columns[0], F.raise_error(F.lit("made to fail")).cast("string"))
+        written.append(name)
+        return replace(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "replace", failing)
+    with pytest.raises(Exception, match="made to fail"):
+        erase_persons(warehouse, persons)
+    untouched = warehouse.read(written[-1]).count()
+    report = {r["table_name"]: r for r in erase_persons(warehouse, persons).collect()}
+    assert report["landed_customers"]["rows_erased"] > 0
+    assert report[written[3]]["rows_before"] == untouched
+    for name in ("landed_customers", "landed_orders", "fact_orders"):
+        assert warehouse.read(name).join(accounts, "customer_id", "left_semi").count() == 0
+        assert warehouse.superseded(name) == []
+
+
 def test_rows_name_the_rules_they_break(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), (None, 9.0), (None, None), ("b", 2.0)],
                                "id string, size double")

@@ -86,10 +86,13 @@ def test_stopped_run_ends_with_a_fail_event(spark, tiny):
     assert [r[0] for r in flow] == ["START", "FAIL", "START", "COMPLETE"]
 
 
-def test_missing_source_is_retried_then_skipped(spark, tiny):
+def test_missing_source_is_retried_then_skipped(spark, tiny, monkeypatch):
     manifest = marketplace_manifest() + [SourceEntry("extra", "no_such_table")]
-    refresh = LayeredRefresh(spark, tiny, new_run_folder(spark, "missing"), manifest=manifest)
+    refresh = LayeredRefresh(spark, tiny, new_run_folder(spark, "missing"), manifest=manifest, ingest_retries=2)
+    read, attempts = refresh.read_source, []
+    monkeypatch.setattr(refresh, "read_source", lambda entry: attempts.append(entry.table) or read(entry))
     refresh.run()
+    assert attempts.count("extra") == 3 and attempts.count("orders") == 1
     statuses = {s.table: s.status for s in refresh.result.ingest}
     assert statuses["extra"] == "missing" and statuses["orders"] == "loaded"
     failed = refresh.events.read().where("job.name = 'ingest_extra' AND eventType = 'FAIL'")
@@ -98,6 +101,21 @@ def test_missing_source_is_retried_then_skipped(spark, tiny):
     assert "mart_monthly_kpis" in refresh.result.written
 
 
+def test_a_checker_that_throws_leaves_a_marked_copy(spark, tiny, monkeypatch):
+    def broken(rows, rules):
+        raise RuntimeError("made to fail")
+
+    refresh = LayeredRefresh(spark, tiny, new_run_folder(spark, "fallback"))
+    refresh.ingest()
+    monkeypatch.setattr("mercata.plans.refresh.evaluate_rules", broken)
+    assert refresh.validate().count() == 0
+    assert refresh.result.fallback["orders"] and not refresh.result.fallback["sellers"]
+    assert refresh.wh.read("validated_orders").count() == refresh.wh.read("raw_orders").count()
+    status = (refresh.events.read().where("job.name = 'validate_orders' AND eventType = 'COMPLETE'")
+              .select("run.facets.dataQualityMetrics.status").collect())
+    assert [row[0] for row in status] == ["fallback"]
+
+
 def test_quality_results_round_trip(spark, tiny):
     direct = warehouse_jobs.quality_validation(spark, tiny)
     back = warehouse_jobs.quality_results_roundtrip(spark, tiny)
