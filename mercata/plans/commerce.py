@@ -8,6 +8,7 @@ lazy ``DataFrame``. The staging steps apply the raw-layer clean-up first
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from mercata.operators import analytics as A
 from mercata.operators import geography as G
 from mercata.operators import models as M
 from mercata.operators.cleaning import coerce_timestamps, dedupe_exact, one_row_per_key
+from mercata.operators.lateness import late_delivery_risk as risk_of_lateness
 from mercata.sources.tables import read_table
 
 
@@ -260,3 +262,10 @@ def shipping_routes(spark: SparkSession, folder: str) -> DataFrame:
     customers = M.stage_customers(read_table(spark, folder, "shop_customers"), also=("customer_zip_code_prefix",))
     return G.shipping_routes(s.items, s.orders, customers, read_table(spark, folder, "sellers"),
                              geolocation_points(spark, folder))
+
+
+def late_delivery_risk(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """How likely each order bought since ``cutoff`` is to arrive late, learned from deliveries before it."""
+    s = staged(spark, folder)
+    sellers = read_table(spark, folder, "sellers").select("seller_id", F.upper(F.trim("seller_state")).alias("seller_state"))
+    return risk_of_lateness(s.orders, s.customers, s.items, sellers, cutoff)
