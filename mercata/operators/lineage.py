@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions import last_path_segment, list_size, non_empty, null_as, parse_event_time
 from mercata.operators.ordering import rank_within, with_position
+from mercata.operators.upstream import newest_upstream
 from mercata.session import pinned
 
 # Markers that place a dataset name in a layer, tried in this order; a name
@@ -212,15 +213,9 @@ def freshness(events: DataFrame) -> DataFrame:
                .select(F.explode(names_of("outputs")).alias("dataset"), event_time(events).alias("at"))
                .groupBy("dataset").agg(F.max("at").alias("last_written_at")))
     links = edges(events)
-    upstream = (reachability(links).where(F.col("dataset") != F.col("downstream"))
-                .join(written.where(F.col("last_written_at").isNotNull()), "dataset"))
-    newest_first = F.struct(-F.unix_micros("last_written_at"), "dataset")
-    newest = (upstream.groupBy(F.col("downstream").alias("dataset"))
-              .agg(F.min_by(F.struct("dataset", "last_written_at"), newest_first).alias("up")))
-    return (nodes(links).select("dataset").join(written, "dataset", "left").join(newest, "dataset", "left")
-            .select("dataset", "last_written_at", F.col("up.dataset").alias("newest_upstream"),
-                    F.col("up.last_written_at").alias("newest_upstream_at"),
-                    (F.col("up.last_written_at") > F.col("last_written_at")).alias("stale")))
+    return (nodes(links).select("dataset").join(written, "dataset", "left")
+            .join(newest_upstream(links, written), "dataset", "left")
+            .withColumn("stale", F.col("newest_upstream_at") > F.col("last_written_at")))
 
 
 def all_metrics(events: DataFrame) -> DataFrame:
