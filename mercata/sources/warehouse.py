@@ -39,6 +39,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it is missing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """What a record file says: the table's schema and the folders, relative to the table, that hold its rows.
@@ -204,9 +211,7 @@ class Warehouse:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _names(self, folder: str) -> list[str]:
-        place = self._path(f"{self.root}/{folder}".rstrip("/"))
-        fs = self._files(place)
-        return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
+        return child_names(self.spark, f"{self.root}/{folder}".rstrip("/"))
 
     def _records(self, name: str) -> list[str]:
         return [part for part in self._names(name) if part.startswith("version-")]
