@@ -9,6 +9,7 @@ from collections import defaultdict
 
 from made_up import prose
 
+from mercata.llm import components
 from mercata.llm.components import connected_components
 from mercata.llm.exact_dedup import drop_exact_copies, judge_exact_copies
 from mercata.llm.near_dedup import drop_near_copies, near_duplicate_groups
@@ -113,3 +114,12 @@ def test_components(spark):
             parent[high] = low
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {row.node: row.component for row in found} == {x: top(x) for x in parent}
+
+
+def test_a_chain_in_order_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    store = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, purpose: rounds.append(purpose) or store(df, purpose))
+    found = connected_components(spark.range(999).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.where("component = 0").count() == 1000
+    assert rounds.count("links") - 1 <= 12
