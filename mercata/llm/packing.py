@@ -71,6 +71,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+            # Workers stay for later tasks; what they have freed should not count against the executor.
+            del columns, ids
+            pa.default_memory_pool().release_unused()
 
     return chosen.mapInArrow(cut, schema)
 
