@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +51,14 @@ class TableVersion:
     """What a record file says: the table's schema and the folders, relative to the table, that hold its rows.
 
     A bucketed table has a folder for each bucket of ``bucket_key`` that has rows.
+    ``deliveries`` names what was appended, so that nothing is appended twice.
     """
 
     schema: dict
     folders: list[str]
     bucket_key: str | None = None
     buckets: int = 0
+    deliveries: list[str] = field(default_factory=list)
 
     def folders_of(self, buckets: Collection[int] | None) -> list[str]:
         if buckets is None:
@@ -122,9 +124,24 @@ class Warehouse:
         counts = self._write(name, df, [], F.coalesce(F.sum(copies), F.lit(0)).alias("read"), leave_out=copies)
         return counts["rows"], counts["read"]
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to a table, which need not exist; returns rows added."""
-        return self._write(name, df, self.version(name).folders if self.exists(name) else [])["rows"]
+    def append(self, name: str, df: DataFrame, delivery: str | None = None) -> int:
+        """Add rows to a table, which need not exist; returns rows added.
+
+        A ``delivery`` that was added before, as when a job is repeated after a
+        failure, adds nothing.
+        """
+        present = self.version(name) if self.exists(name) else TableVersion({}, [])
+        if delivery is not None and delivery in present.deliveries:
+            return 0
+        deliveries = present.deliveries + ([] if delivery is None else [delivery])
+        return self._write(name, df, present.folders, deliveries=deliveries)["rows"]
+
+    def rearrange(self, name: str, df: DataFrame, part: str) -> int:
+        """Store the rows of a table anew, one file for each value of the number ``part``, which is left out."""
+        folders, rows = self._parts(name, df.withColumnRenamed(part, BUCKET))
+        schema = df.drop(part).schema.jsonValue()
+        self._switch(name, TableVersion(schema, folders, deliveries=self.version(name).deliveries))
+        return rows
 
     def create_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> int:
         """Like :meth:`replace`, with the rows dealt into ``buckets`` by a hash of ``key``."""
@@ -138,23 +155,29 @@ class Warehouse:
         """The bucket of a row by the key that a bucketed table has."""
         return _bucket(self.version(name))
 
-    def _write(self, name: str, df: DataFrame, earlier: list[str], *counts: Column, leave_out: str | None = None) -> dict:
+    def _write(self, name: str, df: DataFrame, earlier: list[str], *counts: Column, leave_out: str | None = None,
+               deliveries: Sequence[str] = ()) -> dict:
         observed = Observation(f"write_{name}")
         rows = df.observe(observed, F.count(F.lit(1)).alias("rows"), *counts)
         rows = rows.drop(leave_out) if leave_out else rows
         folder = self._data(name, rows, None)
-        self._switch(name, TableVersion(rows.schema.jsonValue(), [*earlier, folder]))
+        self._switch(name, TableVersion(rows.schema.jsonValue(), [*earlier, folder], deliveries=list(deliveries)))
         return {key: int(value) for key, value in observed.get.items()}
 
     def _write_buckets(self, name: str, df: DataFrame, version: TableVersion, buckets: Collection[int] | None) -> int:
-        observed = Observation(f"write_{name}")
-        dealt = df.withColumn(BUCKET, _bucket(version)).repartition(BUCKET)
-        folder = self._data(name, dealt.observe(observed, F.count(F.lit(1)).alias("rows")), BUCKET)
-        written = [f"{folder}/{part}" for part in self._names(f"{name}/{folder}") if part.startswith(f"{BUCKET}=")]
+        written, rows = self._parts(name, df.withColumn(BUCKET, _bucket(version)))
         replaced = set(version.folders_of(buckets))
         kept = [f for f in version.folders if f not in replaced]
         self._switch(name, TableVersion(df.schema.jsonValue(), kept + written, version.bucket_key, version.buckets))
-        return int(observed.get["rows"])
+        return rows
+
+    def _parts(self, name: str, dealt: DataFrame) -> tuple[list[str], int]:
+        """Write a folder for each value of ``BUCKET``; returns the folders and the number of rows."""
+        observed = Observation(f"write_{name}")
+        counted = dealt.repartition(BUCKET).observe(observed, F.count(F.lit(1)).alias("rows"))
+        folder = self._data(name, counted, BUCKET)
+        parts = [part for part in self._names(f"{name}/{folder}") if part.startswith(f"{BUCKET}=")]
+        return [f"{folder}/{part}" for part in parts], int(observed.get["rows"])
 
     def _data(self, name: str, rows: DataFrame, split_by: str | None) -> str:
         """Write rows to a new folder, which is removed again if that fails."""
