@@ -269,8 +269,8 @@ def category_monthly_sales(staged_items: DataFrame, staged_orders: DataFrame, pr
 
 
 def buyers(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
-    """Account, person and month of every delivered order."""
-    return (kpi_base(fact).select("customer_id", "month")
+    """Account, state, person and month of every delivered order."""
+    return (kpi_base(fact).select("customer_id", "customer_state", "month")
             .join(staged_customers.select("customer_id", F.col("customer_unique_id").alias("person")),
                   "customer_id", "left"))
 

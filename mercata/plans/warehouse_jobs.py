@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mercata.functions import last_path_segment, parse_event_time
 from mercata.operators import models as M
 from mercata.operators import quality as Q
+from mercata.operators.buyer_sketches import buyers_by_period, monthly_sketches
 from mercata.operators.lineage import all_metrics
 from mercata.plans import commerce
 from mercata.plans.commerce import EXPORT_PERIOD, build_mart
@@ -250,3 +251,10 @@ def existing_warehouse_profile(spark: SparkSession, root: str) -> DataFrame:
 def stored_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The mart a refresh wrote under ``root``, in month order, labelled."""
     return M.kpi_table(Warehouse(spark, root).read("mart_monthly_kpis"))
+
+
+def buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of buyers per state and month, and answer every period from the summaries."""
+    staged = commerce.staged(spark, folder)
+    fact = M.fact_orders(staged.orders, staged.customers, staged.items, staged.payments)
+    return buyers_by_period(_write_and_read(spark, "mart_buyer_sketches", monthly_sketches(fact, staged.customers)))
