@@ -74,8 +74,10 @@ def parse_event_time(c: Column | str) -> Column:
 def round_half_away(c: Column | str, digits: int) -> Column:
     """Round a double half away from zero on its scaled value.
 
-    Scaling first (``round(x * 100) / 100``) rounds the value that the double
-    actually holds, so 1.005 (stored as 1.00499...) becomes 1.0.
+    One rule holds for all amounts: the scaled double (``x * 100`` for cents) is
+    rounded, as SQL engines do. An amount that is written as a tie may lie on
+    either side of it: 1.005 * 100 is 100.49999999999999 and gives 1.0, while
+    1.115 * 100 is 111.50000000000001 and gives 1.12.
     """
     scale = float(10**digits)
     return F.round(col_of(c) * scale) / scale

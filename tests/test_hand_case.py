@@ -117,3 +117,11 @@ def test_delivery_bins_bounds(spark):
     days = spark.createDataFrame([(-1,), (0,), (2,), (3,), (119,), (120,), (None,)], "delivery_days long")
     hist = {r["bin"]: r["count"] for r in A.delivery_histogram(days).collect()}
     assert len(hist) == 40 and hist[1] == 2 and hist[2] == 1 and hist[40] == 1 and sum(hist.values()) == 4
+
+
+def test_three_decimal_amounts_round_by_their_scaled_double(spark):
+    from mercata.functions import round_half_away
+
+    amounts = [1.005, 1.115, 2.675, -1.115, 0.125]
+    rounded = spark.createDataFrame([(a,) for a in amounts], "a double").select(round_half_away("a", 2)).collect()
+    assert [row[0] for row in rounded] == [1.0, 1.12, 2.68, -1.12, 0.13]
