@@ -1,14 +1,18 @@
 """Toxicity scores from a weighted grammar of hostile clauses.
 
-The grammar is a chain of finite-state steps. The first maps words to symbols:
-insults, threats, targets, negations, reported speech and clause ends. The
-next reads the symbols and writes clauses: an insult aimed at someone, a bare
-one, one that is denied or only reported, and a threat. A score weighs the
-matched clauses against the length of the text, never single words.
-
-Insults are a short list of English words and word beginnings learned from
-labelled documents, which is how other languages get theirs. Clause weights
-are fitted on documents whose own labels did not choose the word beginnings.
+The grammar is a chain of finite-state steps, each reading what the one before
+it wrote. The first maps words to symbols: insults, violence, intentions,
+targets, negations, reported speech and clause ends. The next ones rewrite
+hostile symbols by their surroundings: what stands in the scope of a negation
+is denied, what follows a verb of saying is reported, an insult tied to a
+person is aimed, and announced or demanded violence against a person is a
+threat. Words such as "clown" or "trash" are hostile only when aimed.
+
+Each outcome has a fixed weight, so a threat always weighs more than a bare
+insult, and a denied one nothing. What is learned from labelled documents is
+how surely a weight means a toxic text, and the beginnings of words that act
+as insults, which is how languages without a list of their own get theirs. It
+is fitted on documents whose own labels did not choose the word beginnings.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +35,47 @@ from mercata.llm.text_arrays import Texts, owners, span_hashes, texts_of
 from mercata.sources.tables import read_table
 
 TRAINING_ROWS = 16_000
+FEATURES = 5
 
 # Words in lower case by symbol, in English, German, French and Spanish.
 WORDS = {
-    "I": "idiot idiots moron morons stupid scum trash loser losers pathetic worthless disgusting clown clowns "
-         "imbecile bastard filth vermin dumb",
-    "k": "kill hurt destroy beat stab shoot burn smash töten tuer matar",
-    "t": "you your he she him her they them du dich ihr euch tu toi vous usted tú ustedes",
-    "n": "not never no isn't aren't nicht kein keine nie pas jamais nunca ningún",
-    "r": "said says wrote called calls quoted claimed sagte schrieb dit écrit dijo escribió",
+    # Insults in any use, and words that insult only when aimed at someone.
+    "I": "idiot idiots moron morons imbecile imbeciles bastard bastards scum loser losers stupid worthless pathetic "
+         "idioten trottel abschaum crétin crétins imbécile imbéciles imbécil estúpido estúpida",
+    "m": "trash garbage filth vermin clown clowns dumb disgusting pig pigs rat rats müll ordure basura payaso",
+    "k": "kill hurt destroy beat stab shoot burn smash strangle töten umbringen tuer frapper matar matarte",
+    "w": "will shall must should gonna going want i'll we'll they'll he'll she'll werde werden vais va vamos voy",
+    "t": "you he she him her they them du dich ihr euch tu toi te vous usted tú ustedes ti",
+    "T": "you're he's she's they're eres",
+    "b": "are is was were am be bist ist seid sind es est êtes sont son",
+    "n": "not never no nobody none neither without isn't aren't wasn't won't don't nicht kein keine nie niemand pas "
+         "jamais personne nunca ningún nadie",
+    "r": "said says saying wrote called calls quoted claimed reported sagte schrieb nannte dit écrit dijo escribió llamó",
 }
-# Clauses in order of preference; ``e`` ends a clause and ``i`` is a learned insult.
-CLAUSES = [
-    ("denied", "n[^e]{0,2}[Ii]"),
-    ("reported", "r[^e]{0,3}[Ii]"),
-    ("aimed", "t[^e]{0,3}I|I[^e]{0,3}t"),
-    ("insult", "I"),
-    ("aimed_learned", "t[^e]{0,3}i|i[^e]{0,3}t"),
-    ("learned", "i"),
-    ("threat", "k[^e]{0,3}t"),
+# Steps after the first: a pattern over symbols and what its match turns hostile symbols into.
+# ``i`` is a learned insult and ``e`` ends a clause; no pattern reaches over it.
+STEPS = [
+    (b"n[^e]{1,4}", b"Iimk", b"dddd"),
+    (b"r[^e]{1,5}", b"Iimk", b"qqqq"),
+    (b"(?:T|tb)[^e]{0,3}[Iim]|t[Iim]|[Ii][^e]?t", b"Iim", b"AaA"),
+    (b"(?:^|e|w[^e]{0,2})k[^e]?t", b"k", b"K"),
 ]
-_GRAMMAR = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in CLAUSES).encode())
+# What each outcome adds to the weight of a text, for listed and for learned insults.
+WEIGHTS = {"I": 1.0, "A": 2.0, "K": 3.0, "q": 0.05}
+LEARNED_WEIGHTS = {"i": 1.0, "a": 2.0}
+_MACHINES = [(re.compile(pattern), bytes.maketrans(read, written)) for pattern, read, written in STEPS]
+_SYMBOL_WEIGHTS = np.zeros((256, 2))
+for _column, _weights in enumerate((WEIGHTS, LEARNED_WEIGHTS)):
+    for _symbol, _weight in _weights.items():
+        _SYMBOL_WEIGHTS[ord(_symbol), _column] = _weight
+
+
+def read_clauses(symbols: bytes) -> bytes:
+    """Pass the symbols of a text through all steps: hostile ones come out as what their clause makes of them."""
+    for machine, written in _MACHINES:
+        symbols = machine.sub(lambda clause: clause[0].translate(written), symbols)
+    return symbols
+
 
 # Word characters are letters, digits, the apostrophe and all non-ASCII bytes.
 _SEPARATORS = np.ones(256, bool)
@@ -136,7 +161,7 @@ class Lexicon:
         return cls(words[order], symbols[order], insults)
 
     def clauses(self, texts: Texts) -> np.ndarray:
-        """Per text the clauses of each kind, then the number of words."""
+        """Per text the weight of its listed and of its learned clauses, then the number of words."""
         texts = texts.lowered()
         starts, ends, bounds = texts.spans(_SEPARATORS)
         hashes = span_hashes(texts.data, starts, ends)
@@ -155,20 +180,19 @@ class Lexicon:
         sentence[places[ended] + 1] = ord("e")
         cuts = np.append(places, len(sentence))[bounds]
 
-        found = np.zeros((len(texts), len(CLAUSES) + 1))
-        found[:, -1] = np.diff(bounds)
-        hostile = np.flatnonzero((symbols == ord("i")) | (symbols == ord("I")) | (symbols == ord("k")))
+        found = np.zeros((len(texts), 3))
+        found[:, 2] = np.diff(bounds)
+        hostile = np.flatnonzero(np.isin(symbols, np.frombuffer(b"Iimk", np.uint8)))
         for i in np.unique(np.searchsorted(bounds, hostile, "right") - 1):
-            for clause in _GRAMMAR.finditer(sentence[cuts[i]:cuts[i + 1]].tobytes()):
-                found[i, clause.lastindex - 1] += 1
+            outcome = read_clauses(sentence[cuts[i]:cuts[i + 1]].tobytes())
+            found[i, :2] = np.bincount(np.frombuffer(outcome, np.uint8), minlength=256) @ _SYMBOL_WEIGHTS
         return found
 
 
 def clause_features(found: np.ndarray) -> np.ndarray:
-    """What the score weighs: clauses of each kind, and all of them against the length of the text."""
-    clauses, words = found[:, :-1], found[:, -1:]
-    total = clauses.sum(axis=1, keepdims=True)
-    return np.hstack([np.log1p(clauses), np.log1p(1000 * clauses / (words + 20)), np.log1p(total), np.log1p(words)])
+    """What the score weighs: listed and learned clauses, alone and against the length of the text, and the length."""
+    clauses, words = found[:, :2], found[:, 2:]
+    return np.hstack([np.log1p(clauses), np.log1p(1000 * clauses / (words + 20)), np.log1p(words)])
 
 
 def _per_text(texts_to_rows, extra: str):
@@ -184,7 +208,7 @@ def _per_text(texts_to_rows, extra: str):
 
 @dataclass(frozen=True)
 class ClauseModel:
-    """The fitted grammar: its lexicon and the weights of its clauses."""
+    """The fitted grammar: its lexicon and what the weights of clauses say about a text."""
 
     lexicon: Lexicon
     weights: np.ndarray
@@ -199,7 +223,7 @@ def fit_clauses(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds:
                 training_rows: int = TRAINING_ROWS, text: str = "text", key: str = "doc_id") -> ClauseModel:
     """Fit on at most ``training_rows`` labelled documents outside the held-out fold.
 
-    For fitting the clause weights, each half is read with the insults learned
+    For fitting, each half is read with the insults learned
     from the other. Without labelled documents every score is 0.5; with labels
     of one kind only, scores are near that label.
     """
@@ -222,9 +246,11 @@ def fit_clauses(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds:
     examples = stored(examples_of(0).unionByName(examples_of(1)), "clause-features")
     lexicon = lexicon_of([0, 1])
     if examples.isEmpty():
-        weights, bias = np.zeros(2 * len(CLAUSES) + 2), 0.0
+        weights, bias = np.zeros(FEATURES), 0.0
     else:
-        model = LogisticRegression(regParam=0.001, maxIter=60, family="binomial").fit(
+        # More hostile clauses never lower a score; only the length of a text may count for or against it.
+        lowest = Matrices.dense(1, FEATURES, [0.0] * (FEATURES - 1) + [-np.inf])
+        model = LogisticRegression(regParam=0.001, maxIter=60, family="binomial", lowerBoundsOnCoefficients=lowest).fit(
             examples.select("label", array_to_vector("features").alias("features")))
         weights, bias = model.coefficients.toArray(), float(np.clip(model.intercept, -30, 30))
     return ClauseModel(lexicon, weights, bias)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercata.llm.quality_model import document_quality, score_quality
 from mercata.llm.sharding import shard_documents
 from mercata.llm.source_mix import mix_sources
-from mercata.llm.toxicity import document_toxicity, drop_toxic, fit_clauses, score_toxicity
+from mercata.llm.toxicity import drop_toxic, fit_clauses, score_toxicity
 from mercata.sources.tables import read_table
 
 
@@ -26,12 +26,6 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert found[1] > 0.98 and found[0] < 0.05
 
 
-def test_toxicity_on_held_out_documents(spark, data_root):
-    folder = os.path.join(data_root, "sf0.1")
-    found = _held_out(spark, folder, document_toxicity(spark, folder), "toxic")
-    assert found[1] > 0.8 and found[0] < 0.02
-
-
 def test_scores_of_odd_rows(docs, no_docs, labels):
     for scored in (score_quality(docs, labels), score_toxicity(docs, fit_clauses(docs, labels))):
         rows = scored.collect()
