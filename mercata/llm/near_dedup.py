@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from mercata.llm import bloom
 from mercata.llm.components import connected_components
+from mercata.llm.numbering import with_value_counts
 from mercata.llm.storage import stored
 from mercata.llm.text_arrays import SPACES, Texts, mixed, span_hashes, texts_of, window_hashes
 from mercata.sources.tables import read_table
@@ -105,9 +106,8 @@ def _full_sets(size: int):
 
 def rare_postings(classes: DataFrame) -> DataFrame:
     """Rows (node, token): the lists in which each set can meet a similar one."""
-    tokens = classes.select("node", F.explode("signature").alias("token")).repartition("token")
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    lists = tokens.join(shared, "token").groupBy("node").agg(
+    tokens = classes.select("node", F.explode("signature").alias("token"))
+    lists = with_value_counts(tokens, "token", "length").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
     # Values that no other set has are the rarest and take up places of the prefix.
     places = F.size("lists") - (MATCHES - 1)
@@ -140,9 +140,8 @@ def shingle_profile(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     another set has too, and those that more than ``RARE`` sets have. The lists
     have a row (shingle, node) for each of the 2 to ``RARE`` sets of a shingle.
     """
-    shingles = sets.select("node", F.explode("shingles").alias("shingle")).repartition("shingle")
-    counted = stored(shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingle")
-                     .where("sets > 1"), "shared-shingles")
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    counted = stored(with_value_counts(shingles, "shingle", "sets"), "shared-shingles")
     shared = counted.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("sets") > RARE).alias("common"))
     profile = sets.select("node", F.size("shingles").cast("long").alias("size")).join(shared, "node")
     return profile, counted.where(F.col("sets") <= RARE).select("shingle", "node")

@@ -1,4 +1,4 @@
-"""Gapless numbers within groups of any size."""
+"""Gapless numbers within groups, and counts of values, whatever the size of a group."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 50_000
+# Values are counted in so many hash buckets first; a bucket with more than one row in HOT_SHARE is hot.
+COUNT_BUCKETS = 1 << 16
+HOT_SHARE = 500
 
 
 def numbered_within(df: DataFrame, group: str, spread: Column, order: list[Column], name: str, rows: int) -> DataFrame:
@@ -24,3 +27,26 @@ def numbered_within(df: DataFrame, group: str, spread: Column, order: list[Colum
     return (dealt.withColumn("_inside", inside).join(starts, [group, "_bucket"])
             .withColumn(name, (F.col("_start") + F.col("_inside")).cast("long"))
             .drop("_bucket", "_inside", "_start"))
+
+
+def with_value_counts(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """The rows whose ``value`` occurs more than once, with its number of rows as ``name``.
+
+    Most values are shuffled once, for counting and joining alike. Those in
+    hot buckets are counted with partial sums and joined by themselves, so
+    that Spark can split a value that fills many tasks.
+    """
+    bucket = F.pmod(F.xxhash64(value), F.lit(COUNT_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    # Fewer than HOT_SHARE buckets can hold more than that share each.
+    hot = [row["bucket"] for row in sizes.withColumn("total", total)
+           .where(F.col("rows") * HOT_SHARE > F.col("total")).select("bucket").collect()]
+
+    def counted(part: DataFrame) -> DataFrame:
+        counts = part.groupBy(value).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+        return part.join(counts, value)
+
+    if not hot:
+        return counted(rows.repartition(value))
+    return counted(rows.where(~bucket.isin(hot)).repartition(value)).unionByName(counted(rows.where(bucket.isin(hot))))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm.numbering import numbered_within
+from mercata.llm.storage import stored
 from mercata.sources.tables import read_table
 
 SHARDS = 16
@@ -38,16 +39,19 @@ def shard_documents(docs: DataFrame, weights: list[float], text: str = "text", k
     (``key``: the key and the shards decide), shard, slot (gapless from 0) and
     grown_shard (the shard once another of average weight is added). A null
     text counts as empty. Repeated keys share a shard and get slots of their
-    own. Other columns of ``docs`` are not read.
+    own. Shards depend on the key alone; slots also on how the input is split
+    into files. Other columns of ``docs`` are not read.
     """
     grown = [*weights, sum(weights) / len(weights)]
     content = F.coalesce(F.col(text), F.lit(""))
-    placed = docs.select(F.col(key).alias("doc_id"), (F.octet_length(content) + 1).cast("long").alias("size"),
+    narrow = docs.select(F.col(key).alias("doc_id"), (F.octet_length(content) + 1).cast("long").alias("size"),
                          F.crc32(content).alias("text_crc32"), F.lit("key").alias("law"),
                          rendezvous_shard(F.col(key), weights).alias("shard"),
                          rendezvous_shard(F.col(key), grown).alias("grown_shard"))
+    # Only a number of its own deals equal rows over many buckets; storing the rows fixes it.
+    placed = stored(narrow.withColumn("number", F.monotonically_increasing_id()), "placed")
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_crc32"), F.col("size")]
-    numbered = numbered_within(placed, "shard", F.xxhash64("doc_id", "text_crc32"), order, "slot", docs.count())
+    numbered = numbered_within(placed, "shard", F.xxhash64("number"), order, "slot", placed.count())
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 

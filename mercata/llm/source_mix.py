@@ -22,6 +22,8 @@ from mercata.sources.tables import read_table
 # beyond STEPS has a chance that a double can hold.
 PART_RATE = 4.0
 STEPS = 48
+# A document with more parts is drawn and repeated in blocks of so many parts, by different tasks.
+BLOCK_PARTS = 256
 
 
 def cumulative_poisson(rate: Column) -> Column:
@@ -70,10 +72,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tex
                 seed: int = 0) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares, in random order.
 
-    Returns ``row`` (all columns of ``docs``), copy (from 0) and rate. By
-    default the mixture has about as many rows as ``docs``. The draw hashes
-    key and text, so equal rows are repeated equally often; null and empty
-    texts are drawn like any other.
+    Returns ``row`` (all columns of ``docs``), copy and rate. By default the
+    mixture has about as many rows as ``docs``. The draw hashes key and text,
+    so equal rows are repeated equally often; null and empty texts are drawn
+    like any other. Copies are numbered from 0, with gaps between the blocks
+    of a document that is repeated about a thousand times or more.
     """
     # Spark sees the size of a stored table, and broadcasts it only while it is small.
     rates = stored(source_rates(docs, weights, source, target_rows), "source-rates")
@@ -86,10 +89,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tex
         uniform = (bits + 0.5) / float(1 << 53)
         return F.size(F.filter("chances", lambda chance: chance < uniform))
 
-    count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda total, part: total + events(part))
-    repeated = (packed.join(rates, "mix_source").withColumn("repeats", count).where("repeats > 0")
-                .select("row", "rate", "draw", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("copy"))
-                .withColumn("place", F.xxhash64("draw", "copy", F.lit("place"))))
+    rated = packed.join(rates, "mix_source")
+    blocks = rated.where(F.col("parts") <= BLOCK_PARTS).withColumn("first", F.lit(0))
+    if not rates.where(F.col("parts") > BLOCK_PARTS).isEmpty():
+        starts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1, F.lit(BLOCK_PARTS)))
+        blocks = blocks.unionByName(rated.where(F.col("parts") > BLOCK_PARTS).withColumn("first", starts)
+                                    .repartition("draw", "first"))
+    last = F.least(F.col("first") + BLOCK_PARTS, F.col("parts"))
+    count = F.aggregate(F.sequence(F.col("first") + 1, last), F.lit(0), lambda total, part: total + events(part))
+    number = F.col("first").cast("long") * STEPS + F.col("inside")
+    repeated = (blocks.withColumn("repeats", count).where("repeats > 0")
+                .select("row", "rate", "draw", "first", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("inside"))
+                .withColumn("copy", number).withColumn("place", F.xxhash64("draw", "copy", F.lit("place"))))
     # A random partition and a random order inside it make a random order of all rows.
     return repeated.repartition("place").sortWithinPartitions("place").select("row", "copy", "rate")
 

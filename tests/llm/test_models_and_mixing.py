@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from mercata.llm import numbering
 from mercata.llm.quality_model import document_quality, score_quality
 from mercata.llm.sharding import shard_documents
 from mercata.llm.source_mix import mix_sources
@@ -70,4 +72,34 @@ def test_sources_reach_their_shares(spark):
 
 def test_mix_of_odd_rows(docs, no_docs):
     assert mix_sources(docs).select("row.*").columns == docs.columns
-    assert mix_sources(docs).count() >= 0 and mix_sources(no_docs).count() == 0
+    drawn = {tuple(row.row) for row in mix_sources(docs).collect()}
+    assert drawn and drawn <= {tuple(row) for row in docs.collect()}
+    assert mix_sources(no_docs).count() == 0
+
+
+def test_a_source_of_one_document_is_repeated_by_many_tasks(spark):
+    docs = spark.range(20_000).select("id", F.concat(F.lit("text "), "id").alias("text"),
+                                      F.when(F.col("id") == 7, "one").otherwise("rest").alias("source"))
+    mixed = mix_sources(docs, key="id").checkpoint()
+    lone = mixed.where("row.source = 'one'")
+    assert 9_500 < lone.count() < 10_500 and lone.select("copy").distinct().count() == lone.count()
+    assert 9_500 < mixed.where("row.source = 'rest'").count() < 10_500
+
+
+def test_equal_rows_are_numbered_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 50)
+    copies = spark.range(1000).selectExpr("1L AS doc_id", "'same words' AS text")
+    rows = shard_documents(copies, [1.0] * 4).collect()
+    assert len({row.shard for row in rows}) == 1 and sorted(row.slot for row in rows) == list(range(1000))
+
+
+@pytest.mark.parametrize("share", [1, 500])
+def test_value_counts_with_a_hot_value(spark, monkeypatch, share):
+    # One value fills half of the rows, some occur twice and the others once.
+    value = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") < 2000, F.floor(F.col("id") / 4)).otherwise(F.col("id"))
+    rows = spark.range(20_000).withColumn("value", value.cast("long"))
+    monkeypatch.setattr(numbering, "HOT_SHARE", share)
+    given = rows.collect()
+    expected = Counter(row.value for row in given)
+    assert {tuple(row) for row in numbering.with_value_counts(rows, "value", "n").select("id", "value", "n").collect()} == {
+        (row.id, row.value, expected[row.value]) for row in given if expected[row.value] > 1}
