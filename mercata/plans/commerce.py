@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from mercata.operators import analytics as A
 from mercata.operators import geography as G
+from mercata.operators import controls
 from mercata.operators import models as M
+from mercata.operators.backlog import order_backlog as backlog_by_day
 from mercata.operators.cleaning import coerce_timestamps, dedupe_exact, one_row_per_key
 from mercata.operators.lateness import late_delivery_risk as risk_of_lateness
+from mercata.operators.release import anonymous_orders as released_orders
 from mercata.sources.tables import read_table
 
 
@@ -269,3 +272,19 @@ def late_delivery_risk(spark: SparkSession, folder: str, cutoff: dt.datetime = d
     s = staged(spark, folder)
     sellers = read_table(spark, folder, "sellers").select("seller_id", F.upper(F.trim("seller_state")).alias("seller_state"))
     return risk_of_lateness(s.orders, s.customers, s.items, sellers, cutoff)
+
+
+def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders waiting for approval, dispatch and delivery at the end of each day."""
+    return backlog_by_day(raw(spark, folder, "shop_orders"))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows, their amount and their part of monthly revenue by the reason that they count or not."""
+    return controls.revenue_reconciliation(read_table(spark, folder, "order_payments"), stage_orders(spark, folder))
+
+
+def anonymous_orders(spark: SparkSession, folder: str, persons: int = 10) -> DataFrame:
+    """Orders for outside analysts, with month and place only where at least ``persons`` persons share them."""
+    s = staged(spark, folder)
+    return released_orders(M.fact_orders(s.orders, s.customers, s.items, s.payments), s.customers, persons)

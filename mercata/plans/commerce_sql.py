@@ -380,3 +380,61 @@ shipments AS (
 SELECT seller_state, customer_state, count(*) AS items, count(chord) AS located_items,
        avg(2 * 6371 * atan2(sqrt(chord), sqrt(1 - chord))) AS avg_distance_km, avg(freight) AS avg_freight
 FROM shipments GROUP BY ALL"""
+
+ORDER_BACKLOG_SQL = f"""
+WITH o AS (
+  SELECT min({_ts('order_purchase_timestamp')}) AS bought, max({_ts('order_approved_at')}) AS approved,
+         max({_ts('order_delivered_carrier_date')}) AS sent, max({_ts('order_delivered_customer_date')}) AS delivered
+  FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id
+  HAVING bought IS NOT NULL AND coalesce(count_if(order_status IN ('canceled', 'unavailable')), 0) = 0
+     AND (coalesce(count_if(order_status = 'delivered'), 0) = 0 OR delivered IS NOT NULL)
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(bought AS DATE)), max(CAST(bought AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM o
+)
+SELECT day,
+       coalesce(count_if(NOT coalesce(sent < day + 1, false) AND NOT coalesce(approved < day + 1, false) AND bought IS NOT NULL), 0)
+         AS awaiting_approval,
+       coalesce(count_if(NOT coalesce(sent < day + 1, false) AND approved < day + 1), 0) AS awaiting_dispatch,
+       coalesce(count_if(sent < day + 1), 0) AS in_transit
+FROM days LEFT JOIN o ON bought < day + 1 AND NOT coalesce(delivered < day + 1, false)
+GROUP BY day"""
+
+REVENUE_RECONCILIATION_SQL = STAGED_CTES + """,
+p AS (
+  SELECT order_id, payment_value AS v, row_number() OVER (PARTITION BY order_id, payment_sequential, payment_type,
+         payment_installments, payment_value) AS copy
+  FROM order_payments
+),
+o AS (
+  SELECT order_id, count(*) FILTER (order_status = 'delivered') AS delivered,
+         count(*) FILTER (order_status = 'delivered' AND purchased_at IS NOT NULL) AS dated
+  FROM stg_orders GROUP BY order_id
+),
+judged AS (
+  SELECT CASE WHEN copy > 1 THEN 'repeat' WHEN p.order_id IS NULL THEN 'no_order_id'
+              WHEN v IS NULL OR isnan(v) OR v <= 0 THEN 'invalid_value' WHEN o.order_id IS NULL THEN 'unknown_order'
+              WHEN delivered = 0 THEN 'not_delivered' WHEN dated = 0 THEN 'no_purchase_time' ELSE 'counted' END AS reason,
+         CASE WHEN v IS NULL OR isnan(v) THEN 0 ELSE CAST(round(v * 100) AS BIGINT) END AS cents, dated
+  FROM p LEFT JOIN o ON p.order_id = o.order_id
+)
+SELECT r.reason, count(cents) AS payments, coalesce(sum(cents), 0) / 100.0 AS amount,
+       coalesce(sum(CASE WHEN r.reason = 'counted' THEN cents * dated END), 0) / 100.0 AS revenue
+FROM (SELECT unnest(['repeat', 'no_order_id', 'invalid_value', 'unknown_order', 'not_delivered', 'no_purchase_time',
+                     'counted']) AS reason) r LEFT JOIN judged USING (reason)
+GROUP BY r.reason"""
+
+ANONYMOUS_ORDERS_SQL = STAGED_CTES + """,
+r AS (
+  SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month, f.*, c.customer_unique_id AS person
+  FROM fact f JOIN stg_customers c ON f.customer_id = c.customer_id WHERE purchased_at IS NOT NULL
+),
+a AS (SELECT *, count(DISTINCT person) OVER (PARTITION BY month, customer_state, customer_city) >= 10 AS city_out FROM r),
+b AS (SELECT *, city_out OR count(DISTINCT CASE WHEN NOT city_out THEN person END)
+                            OVER (PARTITION BY month, customer_state) >= 10 AS state_out FROM a),
+c AS (SELECT *, state_out OR count(DISTINCT CASE WHEN NOT state_out THEN person END)
+                             OVER (PARTITION BY month) >= 10 AS month_out FROM b),
+d AS (SELECT *, month_out OR count(DISTINCT CASE WHEN NOT month_out THEN person END) OVER () >= 10 AS any_out FROM c)
+SELECT CASE WHEN month_out THEN month END AS month, CASE WHEN state_out THEN customer_state END AS customer_state,
+       CASE WHEN city_out THEN customer_city END AS customer_city, order_status, item_count, paid_total, payment_type, on_time
+FROM d WHERE any_out"""

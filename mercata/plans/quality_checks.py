@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercata.operators import controls
 from mercata.operators import quality as Q
 from mercata.operators.quality import ORDER_STATUS_SET, PAYMENT_TYPE_SET, Rule
 from mercata.sources.tables import read_table
@@ -52,3 +53,8 @@ def rule_between(spark: SparkSession, folder: str) -> DataFrame:
         Rule("order_payments", "payment_value", "between", 0.99, low=0.01, high=100000),
         Rule("products", "product_weight_g", "between", 0.95, low=1, high=100000),
     ])
+
+
+def broken_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the source tables that name rows which other tables lack."""
+    return controls.broken_references(lambda name: read_table(spark, folder, name), controls.REFERENCES)

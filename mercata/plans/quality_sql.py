@@ -121,3 +121,21 @@ FROM results"""
 REQUIRED_MART_COLUMNS_SQL = """
 SELECT column_name, true AS present
 FROM (VALUES ('on_time_pct'), ('month_label'), ('avg_delivery_days')) AS t(column_name)"""
+
+# Column and the table and column that it refers to.
+_REFERRED = [("shop_orders", "customer_id", "shop_customers", "customer_id"),
+             ("order_items", "order_id", "shop_orders", "order_id"),
+             ("order_payments", "order_id", "shop_orders", "order_id"),
+             ("order_reviews", "order_id", "shop_orders", "order_id"),
+             ("order_items", "product_id", "products", "product_id"),
+             ("order_items", "seller_id", "sellers", "seller_id"),
+             ("products", "product_category_name", "category_names", "product_category_name"),
+             ("shop_customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+             ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix")]
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if(lost) = 0 AS passed, count(*) AS evaluated, "
+    f"count_if(lost) AS unexpected, count(DISTINCT CASE WHEN lost THEN v END) AS missing_values "
+    f"FROM (SELECT {c} AS v, {c} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL) AS lost "
+    f"FROM (SELECT DISTINCT * FROM {t}) WHERE {c} IS NOT NULL)"
+    for t, c, target, key in _REFERRED)

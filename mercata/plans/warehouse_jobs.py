@@ -111,6 +111,11 @@ def write_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, "fact_orders", commerce.fact_orders(spark, folder))
 
 
+def write_anonymous_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``anonymous_orders`` into a new warehouse and return its rows."""
+    return _write_and_read(spark, "anonymous_orders", commerce.anonymous_orders(spark, folder))
+
+
 def write_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``mart_monthly_kpis`` into a new warehouse and return its rows in month order."""
     return _write_and_read(spark, "mart_monthly_kpis", commerce.monthly_kpis(spark, folder)).orderBy("month")

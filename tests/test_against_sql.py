@@ -52,6 +52,10 @@ CASES = [
     (commerce.seller_delivery_performance, commerce_sql.SELLER_STATE_DELIVERY_SQL),
     (commerce.geolocation_points, commerce_sql.ZIP_POINTS_SQL),
     (commerce.shipping_routes, commerce_sql.SHIPPING_ROUTES_SQL),
+    (commerce.order_backlog, commerce_sql.ORDER_BACKLOG_SQL),
+    (commerce.revenue_reconciliation, commerce_sql.REVENUE_RECONCILIATION_SQL),
+    (commerce.anonymous_orders, commerce_sql.ANONYMOUS_ORDERS_SQL),
+    (quality_checks.broken_references, quality_sql.BROKEN_REFERENCES_SQL),
     (quality_checks.rule_not_null, quality_sql.NOT_NULL_ORDERS_SQL),
     (quality_checks.rule_unique, quality_sql.UNIQUE_KEYS_SQL),
     (quality_checks.rule_in_set, quality_sql.ALLOWED_VALUES_SQL),
