@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.bloom import MAX_BLOCKS, blocks_for, filter_of, tested
 from mercata.llm.storage import stored
+from mercata.operators.bloom import MAX_BLOCKS, blocks_for, filter_of, tested
 from mercata.sources.tables import read_table
 
 def _judged(docs: DataFrame, carried: list[str], text: str, key: str, max_blocks: int) -> DataFrame:

@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm import bloom
 from mercata.llm.components import connected_components
 from mercata.llm.numbering import with_value_counts
 from mercata.llm.storage import stored
 from mercata.llm.text_arrays import SPACES, Texts, mixed, span_hashes, texts_of, window_hashes
+from mercata.operators import bloom
 from mercata.sources.tables import read_table
 
 COORDINATES = 64
