@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from mercata.operators import quality as Q
 from mercata.operators.cleaning import coerce_timestamps, normalize_headers
-from mercata.sources.csv import infer_types, read_csv, read_csv_text
+from mercata.sources.csv import infer_types, read_csv, read_csv_text, write_csv
 from mercata.sources.events import read_events
 
 # Made-up export: a quoted newline, a doubled quote, NA and empty fields, a
@@ -134,3 +134,11 @@ def test_long_whole_numbers_keep_every_digit(spark, tmp_path):
     df = read_csv(spark, str(path), null_tokens=["-"])
     assert [tuple(r) for r in df.orderBy("code").collect()] == [
         ("1234567890123456781", 1.5, 123456789012345678), ("1234567890123456782", None, 7)]
+
+
+def test_tables_are_written_as_several_files_and_keep_line_breaks(spark, tmp_path):
+    rows = [(f"id{n}", f'line {n}\n"quoted", next') for n in range(7)]
+    path = str(tmp_path / "reviews.csv")
+    write_csv(spark.createDataFrame(rows, "review_id string, message string").coalesce(1), path, rows_per_file=2)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 4
+    assert sorted(tuple(r) for r in read_csv(spark, path).collect()) == rows
