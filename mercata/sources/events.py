@@ -13,8 +13,11 @@ import json
 import math
 import threading
 import uuid
+from collections.abc import Iterator
 from decimal import Decimal
 
+from pyarrow.fs import FileSelector, FileType, LocalFileSystem
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,17 +64,66 @@ def metric_text(value: object) -> str:
     return str(value)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies in a file system that tasks can open without Spark."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Absolute paths of the local files and folders that ``pattern`` names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [entry.getPath().toUri().getPath() for entry in found or []]
+
+
+def _listed(path: str) -> list[str]:
+    """What is in the folder ``path``, but for hidden entries; a file is listed as itself."""
+    files = LocalFileSystem()
+    if files.get_file_info(path).type == FileType.File:
+        return [path]
+    return [entry.path for entry in files.get_file_info(FileSelector(path)) if not entry.base_name.startswith(("_", "."))]
+
+
+def _document_texts(path: str) -> Iterator[str]:
+    """The text of the file ``path``, or of every file below the folder ``path``."""
+    for place in _listed(path):
+        if place != path:
+            yield from _document_texts(place)
+            continue
+        with LocalFileSystem().open_input_stream(place) as document:
+            content = document.read()
+        try:
+            yield content.decode(json.detect_encoding(content))
+        except UnicodeDecodeError:
+            continue
+
+
+def local_documents(spark: SparkSession, paths: list[str]) -> RDD:
+    """Texts of the local files ``paths`` and of all files below the local folders among them.
+
+    Tasks list and open the files themselves. Spark's own reader keeps a list
+    of all files in one place and takes milliseconds to open each, which for
+    millions of small documents is far more than reading them.
+    """
+    context = spark.sparkContext
+    return (context.parallelize(paths, min(len(paths), context.defaultParallelism)).flatMap(_listed)
+            .repartition(4 * context.defaultParallelism).flatMap(_document_texts))
+
+
 def read_events(spark: SparkSession, path: str, one_object_per_file: bool = False,
                 schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read events with the explicit schema; unreadable records are dropped.
 
     ``one_object_per_file`` reads pretty-printed documents (one event per
-    file, whole-file parsing); otherwise the path holds JSON Lines, which
-    splits freely across tasks.
+    file, whole-file parsing) from ``path`` and the folders below it; otherwise
+    the path holds JSON Lines, which splits freely across tasks.
     """
     reader = spark.read.schema(schema).option("mode", "DROPMALFORMED")
+    if one_object_per_file and is_local(spark, path) and (paths := _matches(spark, path)):
+        return reader.json(local_documents(spark, paths))
     if one_object_per_file:
-        reader = reader.option("multiLine", "true")
+        reader = reader.option("multiLine", "true").option("recursiveFileLookup", "true")
     return reader.json(path)
 
 

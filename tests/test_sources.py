@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -73,6 +74,23 @@ def test_event_documents_skip_malformed_files(spark):
     assert rows[1]["inputs"] is None and rows[1]["eventTime"] is None
 
 
+def test_event_documents_are_found_in_folders_of_any_depth(spark, tmp_path):
+    # Made-up events: one a file, two in one file, one compressed, then bytes that are no text and a hidden file.
+    def event(run):
+        return json.dumps({"eventType": "COMPLETE", "run": {"runId": run}}, indent=2).encode()
+
+    deep = tmp_path / "a" / "b c"
+    deep.mkdir(parents=True)
+    (tmp_path / "top.json").write_bytes(event("é1"))
+    (tmp_path / "a" / "two.json").write_bytes(b"[" + event("2") + b"," + event("3") + b"]")
+    (deep / "packed.json.gz").write_bytes(gzip.compress(event("4")))
+    (deep / "noise.json").write_bytes(b'{"eventType": "\xff\xfe"}')
+    (deep / "_hidden.json").write_bytes(event("5"))
+    for path in (str(tmp_path), f"file://{tmp_path}", f"{tmp_path}/*"):
+        rows = read_events(spark, path, one_object_per_file=True).collect()
+        assert sorted(r["run"]["runId"] for r in rows) == ["2", "3", "4", "é1"]
+
+
 def test_rules_on_empty_null_missing_and_bounds(spark):
     empty = spark.createDataFrame([], "v double, s string")
     rules = [Q.Rule("t", "v", "not_null"), Q.Rule("t", "v", "between", low=1, high=2),
