@@ -82,6 +82,8 @@ _SEPARATORS = np.ones(256, bool)
 _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256), 39]] = False
 _CLAUSE_ENDS = np.zeros(256, np.uint8)
 _CLAUSE_ENDS[[ord(c) for c in ".!?;\n"]] = 1
+# Text read at once. The arrays made of it take many times as much memory.
+READ_BYTES = 1 << 18
 # Lengths of word beginnings in bytes.
 STEMS = (4, 5, 6, 7, 8)
 
@@ -104,7 +106,7 @@ def stem_counts(rows: DataFrame) -> DataFrame:
         for batch in batches:
             halves = batch.column(0).to_numpy()
             toxic = batch.column(1).to_numpy() > 0.5
-            for texts in texts_of(batch.column(2)):
+            for texts in texts_of(batch.column(2), READ_BYTES):
                 texts = texts.lowered()
                 starts, ends, bounds = texts.spans(_SEPARATORS)
                 owner = owners(bounds)
@@ -199,10 +201,13 @@ def _per_text(texts_to_rows, extra: str):
     """A batch function that keeps the first column and adds what ``texts_to_rows`` makes of the second."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch.column(1)):
+            for texts in texts_of(batch.column(1), READ_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)), pa.array(texts_to_rows(texts))],
                     [batch.schema.names[0], extra])
+            # Workers stay for later tasks; what they have freed should not count against the executor.
+            del batch
+            pa.default_memory_pool().release_unused()
     return rows
 
 
@@ -277,7 +282,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.scores(texts) for texts in texts_of(column))]))
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(texts) for texts in texts_of(column, READ_BYTES))]))
 
     return docs.where(score(F.coalesce(F.col(text), F.lit(""))) < threshold)
 

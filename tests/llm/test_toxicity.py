@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mercata.llm.text_arrays import texts_of
-from mercata.llm.toxicity import fit_clauses, read_clauses, score_toxicity
+from mercata.llm.toxicity import FEATURES, ClauseModel, Lexicon, _per_text, fit_clauses, read_clauses, score_toxicity
 from mercata.sources.tables import read_table
 
 # Sentences made up for the test; the hostile ones are meant to be recognised.
@@ -44,3 +46,19 @@ def test_clauses_count_and_single_words_do_not(fitted):
     (b"twkt", b"twKt"), (b"twnkt", b"twndt"), (b" kt", b" kt"), (b"kt", b"Kt"), (b"tbeI", b"tbeI")])
 def test_steps(symbols, outcome):
     assert read_clauses(symbols) == outcome
+
+
+def test_memory_of_scoring_stays_small():
+    # Made-up texts of 4 MB in all.
+    column = pa.array(["you are late, and the rain will not stop today. " * 40] * 2_100)
+    model = ClauseModel(Lexicon.of(np.array([], np.uint64)), np.ones(FEATURES), 0.0)
+    rows = _per_text(model.scores, "score")
+    tracemalloc.start()
+    try:
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(column))), column], ["doc_id", "text"])
+        scored = sum(part.num_rows for part in rows(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == len(column)
+    assert most < 12e6
