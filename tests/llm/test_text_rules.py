@@ -108,6 +108,17 @@ def test_quality_rules_on_odd_rows(docs, no_docs):
     assert quality_rules.judge_by_rules(no_docs).count() == 0
 
 
+def test_texts_with_some_noise_are_dropped(spark):
+    # Made up for the test: every 28th word of the last five texts is the same noise.
+    texts = [prose(seed, 150).split() for seed in range(205)]
+    for words in texts[200:]:
+        words[::28] = ["vkwjf"] * len(words[::28])
+    docs = spark.createDataFrame([(i, " ".join(words), "en") for i, words in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in quality_rules.judge_by_rules(docs).collect() if row.kept}
+    assert kept == set(range(200))
+
+
 def test_chances_add_up_to_one():
     draws = np.random.RandomState(1)
     model = SequenceModel.of(np.arange(0, 1 << 24, 7919, dtype=np.uint32), draws.geometric(0.4, 2119))
